@@ -80,3 +80,11 @@ ONE_HOT_COLUMNS = [f"scope_{level}" for level in SCOPE_LEVELS]
 SCORED_COLUMNS = (KEYS + [TARGET, "y_pred", "abs_error"] + MEASURES + [WEIGHT]
                   + ["hour", "dayofweek", "month", "is_weekend"] + WEATHER + LAGS
                   + ["lag_2h_bikes", "holiday_any"] + SCOPE_FLAGS + ["is_heavy_rain", "is_windy"])
+
+GOLD_SCHEMA = T.StructType(
+    SILVER.fields
+    + [T.StructField(c, T.IntegerType()) for c in ["hour", "dayofweek", "month"]]
+    + [T.StructField("date", T.DateType()), T.StructField("is_weekend", T.ByteType()),
+       T.StructField("is_holiday", T.ByteType())]
+    + [T.StructField(w, T.DoubleType()) for w in WEATHER]
+    + [T.StructField(lag, T.DoubleType()) for lag in LAGS])
