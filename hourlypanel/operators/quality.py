@@ -162,19 +162,21 @@ def null_counts(df: DataFrame, cols=None) -> DataFrame:
     return ranked.withColumn("rank", F.row_number().over(w).cast("int"))
 
 
+# Plausibility rules as SQL conditions: (rule, condition that breaks it).
 PLAUSIBILITY_RULES = [
-    ("bikes_negative", F.col("bikes_available_mean") < 0),
-    ("docks_negative", F.col("docks_available_mean") < 0),
-    ("precipitation_negative", F.col("precipitation") < 0),
-    ("temperature_below_minus_10", F.col("temperature_2m") < -10),
-    ("temperature_above_45", F.col("temperature_2m") > 45),
+    ("bikes_negative", "bikes_available_mean < 0"),
+    ("docks_negative", "docks_available_mean < 0"),
+    ("precipitation_negative", "precipitation < 0"),
+    ("temperature_below_minus_10", "temperature_2m < -10"),
+    ("temperature_above_45", "temperature_2m > 45"),
 ]
 
 
 def rule_violations(df: DataFrame, rules=None) -> DataFrame:
     """Rows breaking each rule; a null value breaks no rule; every rule gets a row."""
     rules = rules or PLAUSIBILITY_RULES
-    wide = df.agg(*[F.count_if(F.coalesce(cond, F.lit(False))).alias(f"r{i}") for i, (_, cond) in enumerate(rules)])
+    wide = df.agg(*[F.count_if(F.coalesce(F.expr(cond), F.lit(False))).alias(f"r{i}")
+                    for i, (_, cond) in enumerate(rules)])
     long = stack_columns(wide, {name: F.col(f"r{i}") for i, (name, _) in enumerate(rules)}, "n_rows", name_col="rule")
     return long.select("rule", F.col("n_rows").cast("bigint"))
 
@@ -193,13 +195,14 @@ def holiday_totals(df: DataFrame) -> DataFrame:
         .na.fill(0, ["n_city", "n_catalunya", "n_spain"])
 
 
+# Exploratory conditions as SQL: (rate name, condition).
 EXPLORATORY_CONDITIONS = [
-    ("rate_rain_ge_1", F.col("precipitation") >= 1),
-    ("rate_wind_ge_25", F.col("wind_speed_10m") >= 25),
-    ("rate_temp_le_5", F.col("temperature_2m") <= 5),
-    ("rate_temp_ge_30", F.col("temperature_2m") >= 30),
-    ("rate_holiday", F.col("holiday_any") == 1),
-    ("rate_weekend", F.col("is_weekend") == 1),
+    ("rate_rain_ge_1", "precipitation >= 1"),
+    ("rate_wind_ge_25", "wind_speed_10m >= 25"),
+    ("rate_temp_le_5", "temperature_2m <= 5"),
+    ("rate_temp_ge_30", "temperature_2m >= 30"),
+    ("rate_holiday", "holiday_any = 1"),
+    ("rate_weekend", "is_weekend = 1"),
 ]
 
 
@@ -207,7 +210,8 @@ def flag_rates(df: DataFrame, conditions=None) -> DataFrame:
     """Share of all rows meeting each condition; a null value does not meet it; null when empty."""
     conditions = conditions or EXPLORATORY_CONDITIONS
     n = F.count(F.lit(1))
-    return df.agg(*[_ratio(F.count_if(F.coalesce(cond, F.lit(False))), n).alias(name) for name, cond in conditions])
+    return df.agg(*[_ratio(F.count_if(F.coalesce(F.expr(cond), F.lit(False))), n).alias(name)
+                    for name, cond in conditions])
 
 
 def capacity_check(df: DataFrame) -> DataFrame:
