@@ -189,18 +189,32 @@ def _nan_to_null(c: Column) -> Column:
     return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
 
 
+def safe_corr(a: Column, b: Column) -> Column:
+    """Pearson correlation over rows where both are present; null when a side is constant.
+
+    Built from population covariance and variances of the complete rows with ``try_divide``,
+    so a constant column gives null instead of a division error.
+    """
+    both = a.isNotNull() & b.isNotNull()
+    x, y = F.when(both, a), F.when(both, b)
+    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+
+
 def pearson_matrix(df: DataFrame, cols) -> DataFrame:
     """Long Pearson matrix ``(col_a, col_b, n_pairs, r)``, nulls dropped per pair.
 
-    One aggregation computes each unordered pair once (``corr`` skips rows where either side
-    is null); the mirror half is the same value, so ``r(a, b) = r(b, a)`` exactly.
+    One aggregation computes each unordered pair once over the rows where both sides are
+    present; the mirror half is the same value, so ``r(a, b) = r(b, a)`` exactly.
     """
     cols = list(cols)
     pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
     aggs = []
     for i, j in pairs:
         a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"), F.corr(a, b).alias(f"r_{i}_{j}")]
+        r = safe_corr(a, b)
+        if i == j:
+            r = F.when(r.isNotNull(), F.lit(1.0))
+        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
     wide = df.agg(*aggs)
     items = []
     for i, j in pairs:
@@ -241,7 +255,7 @@ def spearman_matrix(df: DataFrame, cols) -> DataFrame:
         .where(F.col("x").isNotNull() & F.col("y").isNotNull())
     ranked = long.join(_average_ranks(long, "x"), ["pair", "x"]).join(_average_ranks(long, "y"), ["pair", "y"])
     per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
-                                          _nan_to_null(F.corr("rx", "ry")).alias("rho"))
+                                          _nan_to_null(safe_corr(F.col("rx"), F.col("ry"))).alias("rho"))
     names = [F.struct(F.lit(k).alias("pair"), F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"))
              for k, (i, j) in enumerate(pairs)]
     mirror = [F.struct(F.lit(k).alias("pair"), F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"))
