@@ -28,23 +28,26 @@ def flatten_hourly_arrays(payloads: DataFrame, variables=WEATHER, struct_col: st
     """Parallel arrays under ``hourly`` become one row per element.
 
     Element ``i`` of each variable array belongs to ``time[i]``; a missing or null array gives
-    nulls. A payload without a time array stops the job with a clear error. Adds
-    ``time_hour`` (the local time floored to the hour, null when it does not parse), ``pos``
-    and keeps ``file_name`` and ``fetched_at``.
+    nulls. The arrays are zipped before the explode, so each output row carries its own
+    elements only, not copies of the whole payload. A payload without a time array stops the
+    job with a clear error. Adds ``time_hour`` (the local time floored to the hour, null when it
+    does not parse), ``pos`` and keeps ``file_name`` and ``fetched_at``.
     """
     fields = {f.name for f in payloads.schema[struct_col].dataType.fields}
-    checked = payloads.withColumn(
-        "_time", F.when(F.col(f"{struct_col}.time").isNull(),
-                        F.raise_error(F.concat(F.lit("weather payload without a time array: "),
-                                               F.col("file_name"))))
-        .otherwise(F.col(f"{struct_col}.time")))
-    exploded = checked.select("file_name", "fetched_at", struct_col,
-                              F.posexplode("_time").alias("pos", "time"))
-    measures = [(F.get(F.col(f"{struct_col}.{v}"), F.col("pos")) if v in fields
-                 else F.lit(None)).cast("double").alias(v) for v in variables]
-    parsed = F.try_to_timestamp(F.col("time"), F.lit(LOCAL_TIME_FORMAT))
-    return exploded.select("file_name", "fetched_at", "pos",
-                           floor_hour_ntz(parsed.cast("timestamp_ntz")).alias("time_hour"), *measures)
+    time = F.when(F.col(f"{struct_col}.time").isNull(),
+                  F.raise_error(F.concat(F.lit("weather payload without a time array: "), F.col("file_name")))) \
+        .otherwise(F.col(f"{struct_col}.time"))
+    n = F.size(time)
+    nulls = F.array_repeat(F.lit(None).cast("double"), n)
+    arrays = [time.alias("time")]
+    for v in variables:
+        arr = F.col(f"{struct_col}.{v}").cast("array<double>") if v in fields else nulls
+        arrays.append(F.coalesce(arr, nulls).alias(v))
+    zipped = payloads.select("file_name", "fetched_at", F.posexplode(F.arrays_zip(*arrays)).alias("pos", "e"))
+    parsed = F.try_to_timestamp(F.col("e.time"), F.lit(LOCAL_TIME_FORMAT))
+    return zipped.select("file_name", "fetched_at", "pos",
+                         floor_hour_ntz(parsed.cast("timestamp_ntz")).alias("time_hour"),
+                         *[F.col(f"e.{v}").alias(v) for v in variables])
 
 
 def weather_dimension(payloads: DataFrame, variables=WEATHER) -> DataFrame:
