@@ -1,9 +1,10 @@
 """The panel layers: per-part gold, final gold, gold plus holidays, dashboard and feature tables.
 
-Each builder is a ``DataFrame -> DataFrame`` plan. The fact table is shuffled once for the
-dedup (with map-side partial aggregation) and once by station for the windows; dimensions
-(weather, holiday dates, holiday calendar) are broadcast because they hold at most one row per
-hour or per day of the panel's span.
+Each builder is a ``DataFrame -> DataFrame`` plan. The final panel shuffles the fact table
+once, hash-partitioned by station: that one exchange serves the dedup by (station, hour) and
+every per-station window after it (lags, second lag, target). Dimensions (weather, holiday
+dates, holiday calendar) are broadcast because they hold at most one row per hour or per day
+of the panel's span.
 """
 
 from __future__ import annotations
@@ -69,7 +70,10 @@ def finalize_gold(parts: DataFrame, weather: DataFrame, dates: DataFrame,
                   start=RANGE_START, end=RANGE_END) -> DataFrame:
     """The unique in-range panel: weighted dedup over all parts, then dimensions and lags
     over each station's whole history."""
-    merged = dedup_weighted(clip_time(parts, "time_hour", start, end))
+    # Hash-partitioning by station satisfies both the dedup (station, hour) and the station
+    # windows, so the fact table is shuffled once; a station holds one row per hour.
+    rows = clip_time(parts, "time_hour", start, end).repartition("station_id")
+    merged = dedup_weighted(rows)
     return gold_from_merged(merged, weather, dates, start, end)
 
 
