@@ -45,7 +45,12 @@ def training_medians(train: DataFrame, features=MODEL_FEATURES) -> dict:
 
 
 def fill_features(df: DataFrame, medians: dict, features=None) -> DataFrame:
-    """Features as doubles with nulls replaced by the stored medians; refuses missing features."""
+    """Features as doubles with nulls replaced by the stored medians; refuses missing features.
+
+    A feature without any training value has no median; it is filled with 0, which makes it
+    constant on the training side, so ridge gives it no weight and trees never split on it:
+    the same as leaving it out.
+    """
     features = list(features or medians.keys())
     missing = [f for f in features if f not in df.columns]
     if missing:
@@ -53,8 +58,8 @@ def fill_features(df: DataFrame, medians: dict, features=None) -> DataFrame:
     filled = []
     for f in features:
         m = medians.get(f)
-        c = F.col(f).cast("double")
-        filled.append((F.coalesce(c, F.lit(float(m))) if m is not None else c).alias(f"_f_{f}"))
+        fill = float(m) if m is not None else 0.0
+        filled.append(F.coalesce(F.col(f).cast("double"), F.lit(fill)).alias(f"_f_{f}"))
     return df.select("*", *filled)
 
 
