@@ -20,8 +20,29 @@ def part_month_from_file(col: str = "source_file"):
     return F.concat(F.regexp_extract(F.col(col), PART_FROM_FILE, 1), F.regexp_extract(F.col(col), PART_FROM_FILE, 2))
 
 
-def _means(raw=RAW_MEASURES, out=MEASURES):
-    return [F.avg(F.col(r)).alias(o) for r, o in zip(raw, out)]
+def _utc_hour_sums(rows: DataFrame, keys, raw=RAW_MEASURES) -> DataFrame:
+    """Sums, non-null counts and row count per key and whole UTC hour of ``last_reported``.
+
+    The hour is integer arithmetic on the epoch, so this first aggregation (combined map-side)
+    needs no time zone work at all.
+    """
+    utc_hour = (F.col("last_reported") - F.pmod(F.col("last_reported"), F.lit(3600))).alias("_utc_hour")
+    aggs = [a for r in raw for a in (F.sum(r).alias(f"_s_{r}"), F.count(r).alias(f"_n_{r}"))]
+    return rows.groupBy(*keys, utc_hour).agg(*aggs, F.count(F.lit(1)).alias("_c"))
+
+
+def _local_hour_means(sums: DataFrame, keys, tz: str, raw=RAW_MEASURES, out=MEASURES) -> DataFrame:
+    """Local hours from the UTC-hour groups, converted once per group, and the final means.
+
+    The two UTC hours of the autumn clock change read the same local 02:00; the second
+    aggregation adds their sums and counts, so their means are those of all their reports.
+    """
+    hourly = sums.withColumn("time_hour", local_hour_from_epoch("_utc_hour", tz))
+    merged = hourly.groupBy(*keys, "time_hour").agg(
+        *[a for r in raw for a in (F.sum(f"_s_{r}").alias(f"_s_{r}"), F.sum(f"_n_{r}").alias(f"_n_{r}"))],
+        F.sum("_c").alias("_c"))
+    means = [F.try_divide(F.col(f"_s_{r}"), F.col(f"_n_{r}").cast("double")).alias(o) for r, o in zip(raw, out)]
+    return merged.select(*keys, "time_hour", *means, F.col("_c").cast("bigint").alias("obs_count"))
 
 
 def hourly_rollup(reports: DataFrame, by_file: bool = True, tz: str = LOCAL_TZ) -> DataFrame:
@@ -31,13 +52,12 @@ def hourly_rollup(reports: DataFrame, by_file: bool = True, tz: str = LOCAL_TZ)
     report time contributes nothing, which is exactly the rule that skips station-information
     exports. Measures are expected NaN-free (``conform`` turns NaN into null).
     """
-    rows = reports.where(F.col("last_reported").isNotNull()) \
-        .withColumn("time_hour", local_hour_from_epoch("last_reported", tz))
-    keys = ["station_id", "time_hour"]
+    rows = reports.where(F.col("last_reported").isNotNull())
+    keys = ["station_id"]
     if by_file:
         rows = rows.withColumn("part_month", part_month_from_file())
         keys = ["part_month"] + keys
-    return rows.groupBy(*keys).agg(*_means(), F.count(F.lit(1)).alias("obs_count"))
+    return _local_hour_means(_utc_hour_sums(rows, keys), keys, tz)
 
 
 def hourly_rollup_distinct_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
@@ -50,8 +70,7 @@ def hourly_rollup_distinct_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> Data
     first = F.min_by(F.struct(*[F.col(m) for m in RAW_MEASURES]), F.struct("source_file", "line_no")).alias("r")
     polls = rows.groupBy("station_id", "last_reported").agg(first) \
         .select("station_id", "last_reported", *[F.col(f"r.{m}").alias(m) for m in RAW_MEASURES])
-    polls = polls.withColumn("time_hour", local_hour_from_epoch("last_reported", tz))
-    return polls.groupBy("station_id", "time_hour").agg(*_means(), F.count(F.lit(1)).alias("obs_count"))
+    return _local_hour_means(_utc_hour_sums(polls, ["station_id"]), ["station_id"], tz)
 
 
 def file_manifest(reports: DataFrame) -> DataFrame:
