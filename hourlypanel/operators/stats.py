@@ -200,31 +200,52 @@ def safe_corr(a: Column, b: Column) -> Column:
     return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
 
 
+def _pairs(cols):
+    return [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
+
+
+def _pair_rows(df: DataFrame, cols) -> DataFrame:
+    """One row per (unordered pair, input row) with both values present: ``pair``, ``x``, ``y``.
+
+    The explode feeds a grouped aggregation directly, so the expanded rows are combined
+    map-side and never shuffled.
+    """
+    items = [F.struct(F.lit(k).alias("pair"), F.col(cols[i]).cast("double").alias("x"),
+                      F.col(cols[j]).cast("double").alias("y")) for k, (i, j) in enumerate(_pairs(cols))]
+    return df.select(F.explode(F.array(*items)).alias("p")).select("p.*") \
+        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+
+
+def _pair_names(spark: SparkSession, cols) -> DataFrame:
+    """Both orders of every unordered pair: ``pair``, ``col_a``, ``col_b`` (a few hundred rows)."""
+    names = []
+    for k, (i, j) in enumerate(_pairs(cols)):
+        names.append(F.struct(F.lit(k).alias("pair"), F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b")))
+        if i != j:
+            names.append(F.struct(F.lit(k).alias("pair"), F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b")))
+    return spark.range(1).select(F.explode(F.array(*names)).alias("p")).select("p.*")
+
+
+def _long_matrix(spark: SparkSession, per_pair: DataFrame, cols, value: str) -> DataFrame:
+    out = _pair_names(spark, cols).join(F.broadcast(per_pair), "pair", "left")
+    return out.select("col_a", "col_b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
+                      F.when(F.col("n_pairs") >= 2, F.col(value)).alias(value))
+
+
 def pearson_matrix(df: DataFrame, cols) -> DataFrame:
     """Long Pearson matrix ``(col_a, col_b, n_pairs, r)``, nulls dropped per pair.
 
-    One aggregation computes each unordered pair once over the rows where both sides are
-    present; the mirror half is the same value, so ``r(a, b) = r(b, a)`` exactly.
+    Rows are expanded into one row per unordered pair with both values present and grouped by
+    pair: four aggregates per group instead of hundreds in one row. Each pair is computed once
+    and mirrored, so ``r(a, b) = r(b, a)`` exactly; the diagonal is 1 where defined.
     """
     cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    aggs = []
-    for i, j in pairs:
-        a, b = F.col(cols[i]).cast("double"), F.col(cols[j]).cast("double")
-        r = safe_corr(a, b)
-        if i == j:
-            r = F.when(r.isNotNull(), F.lit(1.0))
-        aggs += [F.count_if(a.isNotNull() & b.isNotNull()).alias(f"n_{i}_{j}"), r.alias(f"r_{i}_{j}")]
-    wide = df.agg(*aggs)
-    items = []
-    for i, j in pairs:
-        n, r = F.col(f"n_{i}_{j}").cast("bigint"), _nan_to_null(F.col(f"r_{i}_{j}"))
-        r = F.when(n >= 2, r)
-        items.append(F.struct(F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"), n.alias("n_pairs"), r.alias("r")))
-        if i != j:
-            items.append(F.struct(F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"), n.alias("n_pairs"),
-                                  r.alias("r")))
-    return wide.select(F.explode(F.array(*items)).alias("p")).select("p.*")
+    diag = [k for k, (i, j) in enumerate(_pairs(cols)) if i == j]
+    per_pair = _pair_rows(df, cols).groupBy("pair").agg(
+        F.count(F.lit(1)).alias("n_pairs"), safe_corr(F.col("x"), F.col("y")).alias("r"))
+    per_pair = per_pair.withColumn("r", F.when(F.col("pair").isin(diag) & F.col("r").isNotNull(), F.lit(1.0))
+                                   .otherwise(_nan_to_null(F.col("r"))))
+    return _long_matrix(df.sparkSession, per_pair, cols, "r")
 
 
 def _average_ranks(long: DataFrame, side: str) -> DataFrame:
@@ -244,27 +265,15 @@ def spearman_matrix(df: DataFrame, cols) -> DataFrame:
     """Long Spearman matrix ``(col_a, col_b, n_pairs, rho)``: ranks per pair over complete rows.
 
     Each row is emitted once per unordered pair in which both values are present; average
-    ranks are computed per pair and joined back on (pair, value); ``corr`` of the two rank
-    columns gives rho. The mirror half repeats the value.
+    ranks are computed per pair and joined back on (pair, value); the correlation of the two
+    rank columns gives rho. The mirror half repeats the value.
     """
     cols = list(cols)
-    pairs = [(i, j) for i in range(len(cols)) for j in range(i, len(cols))]
-    items = [F.struct(F.lit(k).alias("pair"), F.col(cols[i]).cast("double").alias("x"),
-                      F.col(cols[j]).cast("double").alias("y")) for k, (i, j) in enumerate(pairs)]
-    long = df.select(F.explode(F.array(*items)).alias("p")).select("p.*") \
-        .where(F.col("x").isNotNull() & F.col("y").isNotNull())
+    long = _pair_rows(df, cols)
     ranked = long.join(_average_ranks(long, "x"), ["pair", "x"]).join(_average_ranks(long, "y"), ["pair", "y"])
     per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
                                           _nan_to_null(safe_corr(F.col("rx"), F.col("ry"))).alias("rho"))
-    names = [F.struct(F.lit(k).alias("pair"), F.lit(cols[i]).alias("col_a"), F.lit(cols[j]).alias("col_b"))
-             for k, (i, j) in enumerate(pairs)]
-    mirror = [F.struct(F.lit(k).alias("pair"), F.lit(cols[j]).alias("col_a"), F.lit(cols[i]).alias("col_b"))
-              for k, (i, j) in enumerate(pairs) if i != j]
-    spark = df.sparkSession
-    pair_names = spark.range(1).select(F.explode(F.array(*names, *mirror)).alias("p")).select("p.*")
-    return (pair_names.join(F.broadcast(per_pair), "pair", "left")
-                      .select("col_a", "col_b", F.coalesce("n_pairs", F.lit(0)).cast("bigint").alias("n_pairs"),
-                              F.when(F.col("n_pairs") >= 2, F.col("rho")).alias("rho")))
+    return _long_matrix(df.sparkSession, per_pair, cols, "rho")
 
 
 def top_k(df: DataFrame, order, k: int, rank_col: str = "rank") -> DataFrame:
