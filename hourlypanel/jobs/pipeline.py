@@ -5,8 +5,9 @@
 Layers: hourly silver from the raw exports (with a file manifest), the weather dimension
 (one output per year), per-part gold, the final gold (range audit, uniqueness check,
 partitioned by month), gold plus holidays, the dashboard table with its profile, the feature
-table (uniqueness and target checks), the ridge model with metrics and segment errors, and the
-boosted model with the monitoring table of the last 90 days.
+table (uniqueness and target checks), a gold sample written once and a stratified sample in
+shuffled order, the station quality table (Parquet and CSV), the ridge model with metrics and
+segment errors, and the boosted model with the monitoring table of the last 90 days.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 
 from hourlypanel import sinks
 from hourlypanel.jobs import ingest, inputs, modeling, reports
+from hourlypanel.operators import sampling
 from hourlypanel.plans import gold as layers
 from hourlypanel.schemas import KEYS, TARGET
 from hourlypanel.session import build_session, use_utc
@@ -58,6 +60,9 @@ def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True)
     sinks.assert_unique(f, KEYS, "features")
     if f.where(F.col(TARGET).isNull()).limit(1).count():
         raise ValueError("features: a target is null")
+    sinks.write_once(reports.random_sample(spark, data_dir), f"{out}/sample_gold")
+    sinks.write_table(sampling.shuffled(reports.stratified_holiday_sample(spark, data_dir)),
+                      f"{out}/sample_stratified")
     sinks.write_csv(reports.station_quality(spark, data_dir), f"{out}/station_quality_csv")
     sinks.write_table(reports.station_quality(spark, data_dir), f"{out}/station_quality")
 

@@ -68,6 +68,14 @@ def assemble(df: DataFrame, features) -> DataFrame:
     return assembler.transform(df)
 
 
+def numeric_features(df: DataFrame, exclude=(TARGET, "time_hour", "date")) -> list:
+    """Numeric columns usable as features: all numeric columns except target, time and date;
+    ``station_id`` stays in as a number."""
+    numeric = ("int", "bigint", "smallint", "tinyint", "double", "float")
+    return [f.name for f in df.schema.fields
+            if f.dataType.simpleString() in numeric and f.name not in set(exclude)]
+
+
 def one_hot(df: DataFrame, col: str = "holiday_scope_final", levels=SCOPE_LEVELS, names=ONE_HOT_COLUMNS) -> DataFrame:
     """One 0/1 column per level (exact match), none dropped; a null level sets none."""
     for level, name in zip(levels, names):

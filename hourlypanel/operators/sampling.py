@@ -103,3 +103,8 @@ def shuffled(df: DataFrame, seed: int = 42, keys=("station_id", "time_hour")) ->
     """The rows in a repeatable random order (for writing a sample in shuffled order)."""
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in keys])
     return df.orderBy(h)
+
+
+def complement(df: DataFrame, sample: DataFrame, keys=("station_id", "time_hour")) -> DataFrame:
+    """The rows of ``df`` not drawn into ``sample`` (an anti join on the keys)."""
+    return df.join(sample.select(*keys), list(keys), "left_anti")

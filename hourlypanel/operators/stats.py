@@ -284,3 +284,9 @@ def top_k(df: DataFrame, order, k: int, rank_col: str = "rank") -> DataFrame:
     """
     head = df.orderBy(*order).limit(k)
     return head.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
+
+
+def value_counts(df: DataFrame, col: str, name: str = "n_rows") -> DataFrame:
+    """Rows per value of ``col``, a null value being its own group, commonest first."""
+    return df.groupBy(col).agg(F.count(F.lit(1)).cast("bigint").alias(name)) \
+        .orderBy(F.col(name).desc(), F.col(col).asc_nulls_last())

@@ -28,6 +28,12 @@ def write_monthly(df: DataFrame, path: str, time_col: str = "time_hour", fmt: st
     write_partitioned(df.withColumn(name, F.date_format(F.col(time_col), fmt)), path, name)
 
 
+def sort_panel(df: DataFrame, by: str = "entity") -> DataFrame:
+    """Output order of a panel: by (station, time) or, with ``by='time'``, by (time, station)."""
+    order = ["station_id", "time_hour"] if by == "entity" else ["time_hour", "station_id"]
+    return df.orderBy(*order)
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, for reports, samples and metrics."""
     df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)

@@ -88,6 +88,7 @@ def test_station_stream_latest_wins(spark, data_root):
 
 
 def test_latest_status_rules(spark):
+    # Made-up status rows for the test.
     rows = [("2025-12-01 10:00:00", "primary", 1, 100, 5.0), ("2025-12-01 11:00:00", "mirror", 1, 90, 6.0),
             ("2025-12-01 09:00:00", "primary", 1, 100, 7.0), ("2025-12-01 12:00:00", "primary", 2, None, 1.0)]
     df = spark.createDataFrame(rows, "ts STRING, source STRING, station_id BIGINT, last_reported BIGINT, "

@@ -223,3 +223,14 @@ def test_fill_features_refuses_missing(spark):
     df = spark.createDataFrame([(1.0,)], "a DOUBLE")
     with pytest.raises(ValueError):
         fc.fill_features(df, {"a": 0.0, "b": 1.0})
+
+
+def test_complement_value_counts_and_numeric_features(spark):
+    df = spark.createDataFrame([(1, hour(0), "a"), (1, hour(1), None), (2, hour(0), "a")],
+                               "station_id BIGINT, time_hour TIMESTAMP_NTZ, tag STRING")
+    drawn = df.where("station_id = 2")
+    rest = sampling.complement(df, drawn)
+    assert rest.count() == 2 and rest.where("station_id = 2").count() == 0
+    counts = [(r["tag"], r["n_rows"]) for r in stats.value_counts(df, "tag").collect()]
+    assert counts == [("a", 2), (None, 1)]
+    assert fc.numeric_features(df) == ["station_id"]
