@@ -87,7 +87,8 @@ def read_status_csv(spark: SparkSession, path: str, schema: T.StructType = STATU
 
     Every column is read as text and conformed, so a file with another header (a station
     information export without report times) still loads, with nulls where columns are missing.
-    ``line_no`` is the row position inside its file.
+    ``line_no`` increases with the row's position in its file (not dense), which is all that
+    ordering repeated polls needs.
     """
     raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
            .option("enforceSchema", False).csv(path)

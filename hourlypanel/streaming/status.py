@@ -45,7 +45,9 @@ def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int):
 def first_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """One row per (station, report time) with a positive time: the first poll by file and line.
 
-    Adds the local ``time_hour`` and its ``month`` (``yyyyMM``), the partition of the state.
+    Adds the local ``time_hour`` and its ``week`` (the Monday it starts, ``yyyyMMdd``), the
+    partition of the state: reports arrive at most days late, so a batch touches one or two
+    weeks and rewrites only those.
     """
     first = F.min_by(F.struct(*[F.col(m) for m in RAW_MEASURES]), F.struct(*POLL_ORDER))
     polls = (reports.where(F.col("last_reported") > 0)
@@ -53,45 +55,45 @@ def first_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
              .agg(first.alias("r"), F.min(F.struct(*POLL_ORDER)).alias("pos"))
              .select("station_id", "last_reported", "pos", *[F.col(f"r.{m}").alias(m) for m in RAW_MEASURES]))
     hour = local_hour_from_epoch("last_reported", tz)
-    return polls.withColumn("time_hour", hour).withColumn("month", F.date_format(hour, "yyyyMM"))
+    week = F.date_format(F.date_trunc("week", hour), "yyyyMMdd")
+    return polls.withColumn("time_hour", hour).withColumn("week", week)
 
 
 def merge_polls(polls: DataFrame) -> DataFrame:
     """Union of poll states reduced to the earliest poll per (station, report time)."""
     first = F.min_by(F.struct(*[F.col(m) for m in RAW_MEASURES]), F.col("pos"))
-    return (polls.groupBy("station_id", "last_reported", "time_hour", "month")
+    return (polls.groupBy("station_id", "last_reported", "time_hour", "week")
                  .agg(first.alias("r"), F.min("pos").alias("pos"))
                  .select("station_id", "last_reported", "pos", *[F.col(f"r.{m}").alias(m) for m in RAW_MEASURES],
-                         "time_hour", "month"))
+                         "time_hour", "week"))
 
 
 def hourly_from_polls(polls: DataFrame) -> DataFrame:
-    """Hourly means of the kept polls and their count, keeping the ``month`` partition."""
-    return polls.groupBy("station_id", "time_hour", "month").agg(
+    """Hourly means of the kept polls and their count, keeping the ``week`` partition."""
+    return polls.groupBy("station_id", "time_hour", "week").agg(
         *[F.avg(r).alias(o) for r, o in zip(RAW_MEASURES, MEASURES)], F.count(F.lit(1)).alias("obs_count"))
 
 
 def upsert_status_batch(spark: SparkSession, batch: DataFrame, state: str) -> None:
     """Merge one micro-batch of raw reports into the poll and hourly tables of ``state``.
 
-    Only the months the batch touches are rewritten: their stored polls are read, merged
-    with the batch's polls, checkpointed (so the rewrite does not read what it replaces), and
-    both tables' partitions for those months are overwritten.
+    Only the weeks the batch touches are rewritten: their stored polls are read, merged with
+    the batch's polls, checkpointed (so the rewrite does not read what it replaces), and both
+    tables' partitions for those weeks are overwritten, one file per week.
     """
     new = first_polls(conform(batch, STATUS_REPORTS))
-    months = [r["month"] for r in new.select("month").distinct().collect()]
-    if not months:
+    weeks = [r["week"] for r in new.select("week").distinct().collect()]
+    if not weeks:
         return
     polls_path, hourly_path = f"{state}/polls", f"{state}/hourly"
     merged = new
     if _exists(spark, polls_path):
-        old = spark.read.schema(new.schema).parquet(polls_path).where(F.col("month").isin(months))
+        old = spark.read.schema(new.schema).parquet(polls_path).where(F.col("week").isin(weeks))
         merged = new.unionByName(old.select(*new.columns))
     merged = merge_polls(merged).checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-           .partitionBy("month").parquet(polls_path))
-    (hourly_from_polls(merged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-                               .partitionBy("month").parquet(hourly_path))
+    for table, path in ((merged, polls_path), (hourly_from_polls(merged), hourly_path)):
+        (table.repartition("week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+              .partitionBy("week").parquet(path))
 
 
 def run_status_stream(spark: SparkSession, source_path: str, state: str, files_per_batch: int = 1) -> DataFrame:
