@@ -8,6 +8,7 @@ handed. Everything else (shuffle partitions, AQE, memory) is left to whoever bui
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -52,12 +53,16 @@ def use_utc(spark: SparkSession) -> SparkSession:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    Jobs that cut lineage, keep state or store models work below it. It must be set: on a
-    cluster it is a shared file system path, never a machine-local folder.
+    Jobs that cut lineage, keep state or store models work below it. On a cluster it is a
+    shared file system path. Only a session in local mode without a setting gets a fresh folder
+    of its own, since there the driver and the executors share one machine; on a cluster an
+    unset folder is an error, never a machine-local default.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root and spark.sparkContext.master.startswith("local"):
+        root = tempfile.mkdtemp(prefix="hourlypanel-checkpoints-")
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; set it to a shared folder "
