@@ -86,3 +86,37 @@ SELECT file_name,
        payload, octet_length(encode(payload)) AS payload_bytes,
        coalesce(CASE WHEN json_valid(payload) THEN json_type(payload) = 'OBJECT' END, false) AS is_valid_json
 FROM feed_snapshots"""
+
+_CATALOG_CTE = f"catalog AS ({FEED_SNAPSHOT_CATALOG})"
+_HAS_STATIONS = "CASE WHEN is_valid_json THEN json_type(payload, '$.data.stations') = 'ARRAY' ELSE false END"
+
+FEED_STATUS_ROWS = f"""WITH {_CATALOG_CTE},
+elements AS (
+  SELECT snapshot_ts, source, unnest(from_json(json_extract(payload, '$.data.stations'), '["JSON"]')) AS e
+  FROM catalog WHERE kind = 'station_status' AND {_HAS_STATIONS}
+)
+SELECT snapshot_ts, source, TRY_CAST(e->>'station_id' AS BIGINT) AS station_id,
+       TRY_CAST(e->>'last_reported' AS BIGINT) AS last_reported,
+       TRY_CAST(e->>'num_bikes_available' AS DOUBLE) AS bikes_available,
+       TRY_CAST(e->>'num_docks_available' AS DOUBLE) AS docks_available,
+       TRY_CAST(e->'num_bikes_available_types'->>'mechanical' AS DOUBLE) AS mechanical,
+       TRY_CAST(e->'num_bikes_available_types'->>'ebike' AS DOUBLE) AS ebike,
+       e->>'status' AS status
+FROM elements"""
+
+FEED_STATION_DIRECTORY = f"""WITH {_CATALOG_CTE},
+entries AS (
+  SELECT file_name, snapshot_ts, TRY_CAST(e->>'station_id' AS BIGINT) AS station_id, e FROM (
+    SELECT file_name, snapshot_ts, unnest(from_json(json_extract(payload, '$.data.stations'), '["JSON"]')) AS e
+    FROM catalog WHERE kind = 'station_information' AND {_HAS_STATIONS})
+  WHERE TRY_CAST(e->>'station_id' AS BIGINT) IS NOT NULL
+),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY snapshot_ts DESC, file_name DESC) AS rn FROM entries
+),
+counts AS (SELECT station_id, count(DISTINCT file_name) AS n_snapshots FROM entries GROUP BY station_id)
+SELECT l.station_id, e->>'name' AS name, e->>'address' AS address, e->>'post_code' AS post_code,
+       TRY_CAST(e->>'lat' AS DOUBLE) AS lat, TRY_CAST(e->>'lon' AS DOUBLE) AS lon,
+       TRY_CAST(e->>'capacity' AS BIGINT) AS capacity, TRY_CAST(e->>'is_charging_station' AS BOOLEAN)
+         AS is_charging_station, snapshot_ts, c.n_snapshots
+FROM latest l JOIN counts c ON c.station_id = l.station_id WHERE rn = 1"""

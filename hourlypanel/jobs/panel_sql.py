@@ -198,3 +198,7 @@ CALENDAR_FILES_TO_EVENTS = (f"WITH {CALENDAR_CTE} SELECT date, name, lang, min(s
 CALENDAR_EVENTS_BY_SCOPE = (f"WITH {CALENDAR_CTE} SELECT date, name, 'catalunya' AS scope, min(source_file) AS "
                             "source_file FROM cal_events WHERE date IS NOT NULL GROUP BY date, name")
 WEATHER_PAYLOADS_TO_HOURLY = f"WITH {WEATHER_CTE} SELECT * FROM wx"
+
+CALENDAR_SOURCE_SUMMARY = (f"SELECT lang, count(DISTINCT source_file) AS n_files, count(*) AS n_events, "
+                           f"count(DISTINCT date) AS n_dates, min(date) AS min_date, max(date) AS max_date "
+                           f"FROM ({CALENDAR_FILES_TO_EVENTS}) GROUP BY lang")

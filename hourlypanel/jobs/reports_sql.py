@@ -122,6 +122,18 @@ COVERAGE_TAG_COUNTS = f"""WITH {_TAGS_CTE}
 SELECT 'coverage_tag' AS dimension, coverage_tag AS value, count(*) AS n_stations FROM tags GROUP BY 2
 UNION ALL SELECT 'first_year', first_year::VARCHAR, count(*) FROM tags GROUP BY 2"""
 
+STATION_ROWS_HISTOGRAM = f"""WITH {_COVERAGE_CTE},
+cnt AS (SELECT n_rows::DOUBLE AS x FROM coverage),
+cap AS (SELECT quantile_cont(x, 0.99) AS cap FROM cnt),
+capped AS (SELECT least(x, cap) AS x FROM cnt, cap),
+b AS (SELECT min(x) AS lo, max(x) AS hi, (max(x) - min(x)) / 50 AS w FROM capped),
+bins AS (SELECT unnest(generate_series(0, CASE WHEN hi > lo THEN 49 ELSE 0 END)) AS bin, lo, hi, w FROM b),
+idx AS (SELECT CASE WHEN hi > lo THEN least(floor((x - lo) / w), 49) ELSE 0 END AS bin FROM capped, b)
+SELECT bin::INTEGER AS bin, CASE WHEN w > 0 THEN lo + bin * w ELSE lo END AS bin_lo,
+       CASE WHEN w > 0 THEN lo + (bin + 1) * w ELSE hi END AS bin_hi,
+       (SELECT count(*) FROM idx WHERE idx.bin = bins.bin) AS n_stations
+FROM bins"""
+
 STATIONS_BELOW_THRESHOLDS = f"""WITH {_COVERAGE_CTE},
 t(threshold) AS (VALUES (100), (1000), (10000), (20000))
 SELECT threshold::BIGINT AS threshold, (SELECT count(*) FROM coverage WHERE n_rows < threshold) AS n_stations,
@@ -267,6 +279,11 @@ PEARSON_CORRELATIONS = f"WITH {GOLD_CTE} " + " UNION ALL ".join(
     f"THEN corr({a}, {b}) END AS r FROM gold"
     for a in _CORR for b in _CORR)
 
+TOP_CORRELATIONS_WITH_BIKES = f"""
+SELECT * FROM (
+  SELECT row_number() OVER (ORDER BY r DESC NULLS LAST, col_b)::INTEGER AS rank, col_b, r
+  FROM ({PEARSON_CORRELATIONS}) WHERE col_a = 'bikes_available_mean') WHERE rank <= 10"""
+
 MOST_VARIABLE_STATIONS = f"""WITH {GOLD_CTE},
 per AS (SELECT station_id, count(*) AS n_rows, avg(bikes_available_mean) AS mean_bikes,
                stddev_samp(bikes_available_mean) AS std_bikes FROM gold GROUP BY station_id)

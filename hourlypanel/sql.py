@@ -14,6 +14,9 @@ STATEMENTS = {
     "readings_to_long_table": I.READINGS_TO_LONG_TABLE,
     "readings_source_summary": I.READINGS_SOURCE_SUMMARY,
     "feed_snapshot_catalog": I.FEED_SNAPSHOT_CATALOG,
+    "feed_status_rows": I.FEED_STATUS_ROWS,
+    "feed_station_directory": I.FEED_STATION_DIRECTORY,
+    "calendar_source_summary": P.CALENDAR_SOURCE_SUMMARY,
     "weather_payloads_to_hourly": P.WEATHER_PAYLOADS_TO_HOURLY,
     "holiday_dates_from_calendar": P.HOLIDAY_DATES_FROM_CALENDAR,
     "calendar_files_to_events": P.CALENDAR_FILES_TO_EVENTS,
@@ -62,6 +65,8 @@ STATEMENTS = {
     "measure_percentiles": R.MEASURE_PERCENTILES,
     "describe_measures": R.DESCRIBE_MEASURES,
     "pearson_correlations": R.PEARSON_CORRELATIONS,
+    "top_correlations_with_bikes": R.TOP_CORRELATIONS_WITH_BIKES,
+    "station_rows_histogram": R.STATION_ROWS_HISTOGRAM,
     "most_variable_stations": R.MOST_VARIABLE_STATIONS,
     "stats_by_holiday_scope": R.STATS_BY_HOLIDAY_SCOPE,
     "box_stats_by_flag": R.BOX_STATS_BY_FLAG,

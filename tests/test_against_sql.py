@@ -18,6 +18,9 @@ QUERIES = {
     "readings_to_long_table": ingest.readings_to_long_table,
     "readings_source_summary": ingest.readings_source_summary,
     "feed_snapshot_catalog": ingest.feed_snapshot_catalog,
+    "feed_status_rows": ingest.feed_status_rows,
+    "feed_station_directory": ingest.feed_station_directory,
+    "calendar_source_summary": ingest.calendar_source_summary,
     "weather_payloads_to_hourly": ingest.weather_payloads_to_hourly,
     "holiday_dates_from_calendar": ingest.holiday_dates_from_calendar,
     "calendar_files_to_events": ingest.calendar_files_to_events,
@@ -61,6 +64,8 @@ QUERIES = {
     "measure_percentiles": reports.measure_percentiles,
     "describe_measures": reports.describe_measures,
     "pearson_correlations": reports.pearson_correlations,
+    "top_correlations_with_bikes": reports.top_correlations_with_bikes,
+    "station_rows_histogram": reports.station_rows_histogram,
     "most_variable_stations": reports.most_variable_stations,
     "stats_by_holiday_scope": reports.stats_by_holiday_scope,
     "box_stats_by_flag": reports.box_stats_by_flag,
@@ -85,7 +90,8 @@ CASES += [("sf0.001", "incremental_gold_upsert")]
 CASES += [("odd", name) for name in ["finalize_gold", "build_bi_table", "build_feature_table", "dedup_weighted",
                                      "dedup_any_nonnull", "duplicate_report", "raw_status_to_hourly_silver",
                                      "status_hourly_rollup_all_files", "calendar_files_to_events",
-                                     "weather_payloads_to_hourly", "feed_snapshot_catalog"]]
+                                     "weather_payloads_to_hourly", "feed_snapshot_catalog", "feed_status_rows",
+                                     "feed_station_directory", "calendar_source_summary"]]
 CASES += [("sf0.1", name) for name in ["gold_plus_holidays", "holiday_listing", "stats_by_holiday_scope",
                                        "raw_status_to_hourly_silver", "box_stats_by_flag"]]
 
