@@ -107,8 +107,10 @@ def fit_ridge(train: DataFrame, features, alpha: float = RIDGE_ALPHA, label: str
 
 def fit_boosted(train: DataFrame, features, params=None, label: str = TARGET) -> GBTRegressionModel:
     p = params or BOOSTED_FULL
+    # Shallow trees: node ids are cheap to recompute, so they are not cached; the running
+    # predictions are still checkpointed every ten rounds to keep the lineage short.
     gbt = GBTRegressor(featuresCol="features", labelCol=label, predictionCol=PREDICTION, lossType="squared",
-                       cacheNodeIds=True, checkpointInterval=10, **p)
+                       cacheNodeIds=False, checkpointInterval=10, **p)
     return gbt.fit(assemble(train, features))
 
 
