@@ -58,9 +58,9 @@ def checkpoint_root(spark: SparkSession) -> str:
     of its own, since there the driver and the executors share one machine; on a cluster an
     unset folder is an error, never a machine-local default.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
+    # The configured folder is stable across sessions (saved models are found again); the
+    # context's own checkpoint folder is a per-run subfolder below it.
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root and spark.sparkContext.master.startswith("local"):
         root = tempfile.mkdtemp(prefix="hourlypanel-checkpoints-")
     if not root:
