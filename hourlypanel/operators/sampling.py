@@ -86,14 +86,17 @@ def stratified_sample(df: DataFrame, is_stratum: Column, total: int = 1_000_000,
     uniformly within each stratum by key hash; a ``stratum`` column names the side.
     """
     cols = df.columns
-    tagged = df.withColumn("stratum", F.when(F.coalesce(is_stratum, F.lit(False)), names[0]).otherwise(names[1]))
+    h = F.md5(F.encode(F.concat_ws("|", F.lit(f"strata-{seed}"), *[F.col(c).cast("string") for c in keys]), "UTF-8"))
+    # The input is read by the stratum counts and by both selections; one checkpoint (in the
+    # session's checkpoint folder) computes it once instead of once per reader.
+    tagged = (df.withColumn("stratum", F.when(F.coalesce(is_stratum, F.lit(False)), names[0]).otherwise(names[1]))
+                .withColumn("_h", h).checkpoint())
     counts = tagged.agg(F.count_if(F.col("stratum") == names[0]).alias("H"),
                         F.count_if(F.col("stratum") == names[1]).alias("O"))
     n_h = F.least(F.lit(quota), counts.select("H").scalar())
     n_o0 = F.least(F.lit(total - quota), counts.select("O").scalar())
     n_o = F.when(n_h + n_o0 < total, F.least(counts.select("O").scalar(), F.lit(total) - n_h)).otherwise(n_o0)
-    h = F.md5(F.encode(F.concat_ws("|", F.lit(f"strata-{seed}"), *[F.col(c).cast("string") for c in keys]), "UTF-8"))
-    hashed = tagged.withColumn("_h", h)
+    hashed = tagged
     picks = [smallest_k(hashed.where(F.col("stratum") == names[0]), "_h", n_h).where("_in"),
              smallest_k(hashed.where(F.col("stratum") == names[1]), "_h", n_o).where("_in")]
     return picks[0].unionByName(picks[1]).select(*cols, "stratum")
