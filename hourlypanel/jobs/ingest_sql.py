@@ -120,3 +120,8 @@ SELECT l.station_id, e->>'name' AS name, e->>'address' AS address, e->>'post_cod
        TRY_CAST(e->>'capacity' AS BIGINT) AS capacity, TRY_CAST(e->>'is_charging_station' AS BOOLEAN)
          AS is_charging_station, snapshot_ts, c.n_snapshots
 FROM latest l JOIN counts c ON c.station_id = l.station_id WHERE rn = 1"""
+
+SEARCH_STATION_NAMES = f"""
+SELECT DISTINCT name AS value FROM ({FEED_STATION_DIRECTORY})
+WHERE name IS NOT NULL AND contains(lower(name), 'olivera')
+ORDER BY value LIMIT 50"""

@@ -202,3 +202,29 @@ WEATHER_PAYLOADS_TO_HOURLY = f"WITH {WEATHER_CTE} SELECT * FROM wx"
 CALENDAR_SOURCE_SUMMARY = (f"SELECT lang, count(DISTINCT source_file) AS n_files, count(*) AS n_events, "
                            f"count(DISTINCT date) AS n_dates, min(date) AS min_date, max(date) AS max_date "
                            f"FROM ({CALENDAR_FILES_TO_EVENTS}) GROUP BY lang")
+
+GOLD_PARTS_CTE = f"""{PARTS_CTE},{WEATHER_CTE},{CALENDAR_CTE},
+gold_parts AS (
+  SELECT p.part_month, p.row_no, p.station_id, p.time_hour, {", ".join(f"p.{c}" for c in _MEASURES)}, p.obs_count,
+         hour(p.time_hour) AS hour, isodow(p.time_hour) - 1 AS dayofweek, month(p.time_hour) AS month,
+         p.time_hour::DATE AS date, CASE WHEN isodow(p.time_hour) >= 6 THEN 1 ELSE 0 END AS is_weekend,
+         CASE WHEN h.date IS NULL THEN 0 ELSE 1 END AS is_holiday,
+         {", ".join(f"w.{c}" for c in _WEATHER)},
+         lag(p.bikes_available_mean, 1) OVER pt AS lag_1h_bikes,
+         lag(p.bikes_available_mean, 24) OVER pt AS lag_24h_bikes,
+         avg(p.bikes_available_mean) OVER (pt ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS roll3h_bikes_mean
+  FROM parts p LEFT JOIN wx w ON w.time_hour = p.time_hour LEFT JOIN hol_dates h ON h.date = p.time_hour::DATE
+  WHERE p.time_hour IS NOT NULL
+  WINDOW pt AS (PARTITION BY p.part_month, p.station_id ORDER BY p.time_hour, p.row_no)
+)"""
+
+BUILD_GOLD_PARTS = f"WITH {GOLD_PARTS_CTE} SELECT * FROM gold_parts"
+
+REBUILD_GOLD_ROUTE_AVG = f"""WITH {GOLD_PARTS_CTE}
+SELECT station_id, time_hour, {", ".join(f"avg({c}) AS {c}" for c in _MEASURES)}, max(obs_count) AS obs_count,
+       max(hour) AS hour, max(dayofweek) AS dayofweek, max(month) AS month, max(date) AS date,
+       max(is_weekend) AS is_weekend, max(is_holiday) AS is_holiday, {", ".join(f"avg({c}) AS {c}" for c in _WEATHER)},
+       avg(lag_1h_bikes) AS lag_1h_bikes, avg(lag_24h_bikes) AS lag_24h_bikes, avg(roll3h_bikes_mean) AS roll3h_bikes_mean
+FROM gold_parts
+WHERE time_hour BETWEEN TIMESTAMP '2019-01-01 00:00:00' AND TIMESTAMP '2025-12-31 23:00:00'
+GROUP BY station_id, time_hour"""

@@ -145,6 +145,10 @@ SELECT station_id, n_rows, coverage_ratio, n_rows >= 10000 AS for_dashboards,
        n_rows >= 20000 AND coverage_ratio >= 0.9 AS for_models
 FROM coverage"""
 
+ELIGIBLE_PANEL_ROWS = f"""WITH {_COVERAGE_CTE}
+SELECT g.* FROM gold g JOIN coverage c ON c.station_id = g.station_id
+WHERE c.n_rows >= 20000 AND c.coverage_ratio >= 0.9"""
+
 STATION_QUALITY = f"""WITH {_COVERAGE_CTE},
 span AS (SELECT greatest(date_diff('hour', min(time_hour), max(time_hour)) + 1, 1)::BIGINT AS h FROM gold),
 q AS (

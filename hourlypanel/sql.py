@@ -16,6 +16,7 @@ STATEMENTS = {
     "feed_snapshot_catalog": I.FEED_SNAPSHOT_CATALOG,
     "feed_status_rows": I.FEED_STATUS_ROWS,
     "feed_station_directory": I.FEED_STATION_DIRECTORY,
+    "search_station_names": I.SEARCH_STATION_NAMES,
     "calendar_source_summary": P.CALENDAR_SOURCE_SUMMARY,
     "weather_payloads_to_hourly": P.WEATHER_PAYLOADS_TO_HOURLY,
     "holiday_dates_from_calendar": P.HOLIDAY_DATES_FROM_CALENDAR,
@@ -28,6 +29,8 @@ STATEMENTS = {
     "dedup_any_nonnull": R.DEDUP_ANY_NONNULL,
     "dedup_weighted": R.DEDUP_WEIGHTED,
     # panel layers
+    "build_gold_parts": P.BUILD_GOLD_PARTS,
+    "rebuild_gold_route_avg": P.REBUILD_GOLD_ROUTE_AVG,
     "finalize_gold": P.FINALIZE_GOLD,
     "incremental_gold_upsert": P.FINALIZE_GOLD,
     "gold_plus_holidays": P.GOLD_PLUS_HOLIDAYS,
@@ -53,6 +56,7 @@ STATEMENTS = {
     "coverage_tag_counts": R.COVERAGE_TAG_COUNTS,
     "stations_below_thresholds": R.STATIONS_BELOW_THRESHOLDS,
     "eligible_stations": R.ELIGIBLE_STATIONS,
+    "eligible_panel_rows": R.ELIGIBLE_PANEL_ROWS,
     "station_quality": R.STATION_QUALITY,
     # exploratory statistics
     "mean_by_hour": R.MEAN_BY_HOUR,

@@ -20,6 +20,7 @@ QUERIES = {
     "feed_snapshot_catalog": ingest.feed_snapshot_catalog,
     "feed_status_rows": ingest.feed_status_rows,
     "feed_station_directory": ingest.feed_station_directory,
+    "search_station_names": ingest.search_station_names,
     "calendar_source_summary": ingest.calendar_source_summary,
     "weather_payloads_to_hourly": ingest.weather_payloads_to_hourly,
     "holiday_dates_from_calendar": ingest.holiday_dates_from_calendar,
@@ -30,6 +31,8 @@ QUERIES = {
     "dedup_avg_max": reports.dedup_avg_max_parts,
     "dedup_any_nonnull": reports.dedup_any_nonnull,
     "dedup_weighted": reports.dedup_weighted_parts,
+    "build_gold_parts": panel.build_gold_parts,
+    "rebuild_gold_route_avg": panel.rebuild_gold_route_avg,
     "finalize_gold": panel.finalize_gold,
     "incremental_gold_upsert": panel.incremental_gold_upsert,
     "gold_plus_holidays": panel.gold_plus_holidays,
@@ -53,6 +56,7 @@ QUERIES = {
     "coverage_tag_counts": reports.coverage_tag_counts,
     "stations_below_thresholds": reports.stations_below_thresholds,
     "eligible_stations": reports.eligible_stations,
+    "eligible_panel_rows": reports.eligible_panel_rows,
     "station_quality": reports.station_quality,
     "mean_by_hour": reports.mean_by_hour,
     "mean_by_weekday": reports.mean_by_weekday,
@@ -87,7 +91,7 @@ QUERIES = {
 # larger scale check the panel chain, where holidays and clock changes occur.
 CASES = [("sf0.01", name) for name in QUERIES if name != "incremental_gold_upsert"]
 CASES += [("sf0.001", "incremental_gold_upsert")]
-CASES += [("odd", name) for name in ["finalize_gold", "build_bi_table", "build_feature_table", "dedup_weighted",
+CASES += [("odd", name) for name in ["finalize_gold", "build_gold_parts", "rebuild_gold_route_avg", "build_bi_table", "build_feature_table", "dedup_weighted",
                                      "dedup_any_nonnull", "duplicate_report", "raw_status_to_hourly_silver",
                                      "status_hourly_rollup_all_files", "calendar_files_to_events",
                                      "weather_payloads_to_hourly", "feed_snapshot_catalog", "feed_status_rows",
