@@ -125,3 +125,15 @@ SEARCH_STATION_NAMES = f"""
 SELECT DISTINCT name AS value FROM ({FEED_STATION_DIRECTORY})
 WHERE name IS NOT NULL AND contains(lower(name), 'olivera')
 ORDER BY value LIMIT 50"""
+
+FEED_STATUS_QUARANTINE = f"""WITH {_CATALOG_CTE}
+SELECT file_name, snapshot_ts, source,
+       CASE WHEN coalesce(length(payload), 0) = 0 THEN 'empty_payload' WHEN NOT is_valid_json THEN 'invalid_json'
+            ELSE 'no_station_array' END AS reason
+FROM catalog WHERE kind = 'station_status' AND NOT ({_HAS_STATIONS})"""
+
+STREAM_LATEST_STATION_STATUS = f"""
+SELECT station_id, snapshot_ts, source, last_reported, bikes_available, docks_available, mechanical, ebike, status
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY last_reported IS NOT NULL DESC,
+                                   last_reported DESC, snapshot_ts DESC, source DESC) AS rn
+      FROM ({FEED_STATUS_ROWS})) WHERE rn = 1"""

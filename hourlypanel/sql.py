@@ -17,6 +17,8 @@ STATEMENTS = {
     "feed_status_rows": I.FEED_STATUS_ROWS,
     "feed_station_directory": I.FEED_STATION_DIRECTORY,
     "search_station_names": I.SEARCH_STATION_NAMES,
+    "feed_status_quarantine": I.FEED_STATUS_QUARANTINE,
+    "stream_latest_station_status": I.STREAM_LATEST_STATION_STATUS,
     "calendar_source_summary": P.CALENDAR_SOURCE_SUMMARY,
     "weather_payloads_to_hourly": P.WEATHER_PAYLOADS_TO_HOURLY,
     "holiday_dates_from_calendar": P.HOLIDAY_DATES_FROM_CALENDAR,

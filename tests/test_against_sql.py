@@ -21,6 +21,8 @@ QUERIES = {
     "feed_status_rows": ingest.feed_status_rows,
     "feed_station_directory": ingest.feed_station_directory,
     "search_station_names": ingest.search_station_names,
+    "feed_status_quarantine": ingest.feed_status_quarantine,
+    "stream_latest_station_status": streams.stream_latest_station_status,
     "calendar_source_summary": ingest.calendar_source_summary,
     "weather_payloads_to_hourly": ingest.weather_payloads_to_hourly,
     "holiday_dates_from_calendar": ingest.holiday_dates_from_calendar,
@@ -95,7 +97,8 @@ CASES += [("odd", name) for name in ["finalize_gold", "build_gold_parts", "rebui
                                      "dedup_any_nonnull", "duplicate_report", "raw_status_to_hourly_silver",
                                      "status_hourly_rollup_all_files", "calendar_files_to_events",
                                      "weather_payloads_to_hourly", "feed_snapshot_catalog", "feed_status_rows",
-                                     "feed_station_directory", "calendar_source_summary"]]
+                                     "feed_station_directory", "calendar_source_summary", "feed_status_quarantine",
+                                     "stream_latest_station_status"]]
 CASES += [("sf0.1", name) for name in ["gold_plus_holidays", "holiday_listing", "stats_by_holiday_scope",
                                        "raw_status_to_hourly_silver", "box_stats_by_flag"]]
 
