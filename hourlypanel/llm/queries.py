@@ -2,9 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourlypanel.llm.byte_bpe import encode_round_trip
 from hourlypanel.llm.near_dups import find_near_duplicates
+from hourlypanel.llm.packing import pack_documents
+from hourlypanel.llm.secrets import scan_documents
+from hourlypanel.llm.token_files import read_token_files, token_file_folder, write_token_files
 from hourlypanel.session import table_path
 
 
@@ -12,6 +17,40 @@ def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets found in each document: counts by kind and all spans."""
+    found = scan_documents(_read(spark, data_dir, "documents").select("doc_id", "text"))
+    found = found.select("doc_id", F.coalesce("secrets", F.array().cast(found.schema["secrets"].dataType)).alias("secrets"))
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select("doc_id", count("assign"), count("access"), count("hex"),
+                        F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
+
+
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text that they decode to."""
+    coded = encode_round_trip(_read(spark, data_dir, "documents"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped at a similarity of 0.85 of their three-word runs."""
     return find_near_duplicates(_read(spark, data_dir, "documents"), width=3, threshold=0.85)
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each piece of every document lies in the packed training sequences."""
+    return pack_documents(_read(spark, data_dir, "documents")).withColumn("ids_crc32", F.crc32("ids")).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset", "context", "step")
+
+
+def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place, size and checksum, read back from the token files written for the corpus."""
+    folder = token_file_folder(spark)
+    files = write_token_files(_read(spark, data_dir, "documents"), folder)
+    return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

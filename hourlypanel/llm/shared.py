@@ -109,3 +109,10 @@ def fold_number(key: Column, folds: int = 5) -> Column:
 def labelled_sample(df: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, the same ones in every run: those with the smallest hash of ``key``."""
     return df.orderBy(F.xxhash64(key), key).limit(limit)
+
+
+def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``flat`` with these starts and sizes, one after the other."""
+    ends = np.cumsum(sizes)
+    total = int(ends[-1]) if len(ends) else 0
+    return flat[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
