@@ -6,10 +6,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlypanel.llm.byte_bpe import encode_round_trip
+from hourlypanel.llm.language_profiles import identify_languages, learn_profiles, sample_for_profiles
+from hourlypanel.llm.line_quality import judge_quality, learn_chain, sample_for_chain
 from hourlypanel.llm.near_dups import find_near_duplicates
 from hourlypanel.llm.packing import pack_documents
 from hourlypanel.llm.secrets import scan_documents
+from hourlypanel.llm.shared import fold_number
 from hourlypanel.llm.token_files import read_token_files, token_file_folder, write_token_files
+from hourlypanel.llm.toxicity import learn_lexicon, sample_for_lexicon, score_toxicity
 from hourlypanel.session import table_path
 
 
@@ -54,3 +58,25 @@ def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = token_file_folder(spark)
     files = write_token_files(_read(spark, data_dir, "documents"), folder)
     return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of each document, learned from the labels outside the held-out fold."""
+    docs, labels = _read(spark, data_dir, "documents"), _read(spark, data_dir, "labels")
+    lexicon = learn_lexicon(sample_for_lexicon(docs, labels.where(fold_number(F.col("doc_id")) != 0)))
+    return score_toxicity(docs, lexicon).select(
+        "doc_id", (fold_number(F.col("doc_id")) == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality counts and the verdict on each document."""
+    docs = _read(spark, data_dir, "documents")
+    return judge_quality(docs, learn_chain(sample_for_chain(docs, _read(spark, data_dir, "labels"))))
+
+
+def languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of each document, learned from the documents outside the held-out fold."""
+    docs = _read(spark, data_dir, "documents")
+    held_out = fold_number(F.col("doc_id")) == 0
+    profiles = learn_profiles(sample_for_profiles(docs.where(~held_out)))
+    return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -53,10 +53,12 @@ _BYTE_FOLDED = _BYTE[_LOWER]
 
 
 class Words(NamedTuple):
-    """The words of several texts: hash, and where each text's words start (one more entry than texts)."""
+    """The words of several texts: hash, where each text's words start (one more entry than texts), and
+    where each word starts in the texts joined by one byte."""
 
     hashes: np.ndarray
     first: np.ndarray
+    at: np.ndarray
 
 
 def hash_words(texts: list[bytes], fold: bool = False, block: int = 1 << 20) -> Words:
@@ -80,7 +82,7 @@ def hash_words(texts: list[bytes], fold: bool = False, block: int = 1 << 20) ->
         hashes[k:stop] = np.add.reduceat(table[chars[low:ends[stop - 1]]] * np.cumprod(power)[place], offsets)
         k = stop
     text_starts = np.cumsum([0, *(len(t) + 1 for t in texts)])
-    return Words(mix(hashes), np.searchsorted(starts, text_starts))
+    return Words(mix(hashes), np.searchsorted(starts, text_starts), starts)
 
 
 def hash_windows(words: np.ndarray, width: int) -> np.ndarray:
