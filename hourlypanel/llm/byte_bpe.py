@@ -8,16 +8,14 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hourlypanel.llm.piece_cache import PieceCache, read_tokenizer
-from hourlypanel.llm.shared import gather, text_slices
+from hourlypanel.llm.shared import gather, map_texts
 
 #: Characters with the Unicode property White_Space.
 _WHITE = r"\t-\r \x85\xa0  -     　"
@@ -172,16 +170,14 @@ def encode_round_trip(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     text become those tokens. Repeated rows and ids of any type, null included, pass through.
     """
     spec = read_tokenizer(name, tokenizer_dir)
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def start():
         model = byte_bpe(spec)
-        for batch, texts in text_slices(batches):
+
+        def round_trip(texts: list[bytes]) -> list[pa.Array]:
             ids, sizes = model.encode([t.decode() for t in texts])
             ends = np.append(0, np.cumsum(sizes)).astype(np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))),
-                 pa.array(model.decode(ids, sizes), pa.string())], ["id", "ids", "decoded"])
+            return [pa.ListArray.from_arrays(ends, pa.array(ids.astype(np.int32))), pa.array(model.decode(ids, sizes), pa.string())]
+        return round_trip
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, ids array<int>, decoded string").withColumnRenamed("id", id_col)
+    return map_texts(docs, start, "ids array<int>, decoded string", id_col, text_col)

@@ -21,6 +21,6 @@ def write_file(folder: str, suffix: str, content: bytes) -> str:
     system, path = open_folder(folder)
     system.create_dir(path, recursive=True)
     name = f"{uuid.uuid4().hex}{suffix}"
-    with system.open_output_stream(f"{path}/{name}") as out:
+    with system.open_output_stream(f"{path}/{name}", compression=None) as out:
         out.write(content)
     return name

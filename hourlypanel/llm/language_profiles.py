@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.shared import labelled_sample, text_slices
+from hourlypanel.llm.shared import labelled_sample, map_texts, text_slices
 
 #: N-grams in a profile, and the distance of one that a profile lacks.
 PROFILE = 300
@@ -77,7 +77,6 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
     places = np.full((len(known) + 1, len(names)), -1)
     for k, name in enumerate(names):
         places[np.searchsorted(known, profiles[name]), k] = np.arange(len(profiles[name]))
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
 
     def judge(text: str) -> tuple[str, float]:
         runs = letter_runs(text)
@@ -91,14 +90,11 @@ def identify_languages(docs: DataFrame, profiles: dict[str, np.ndarray], id_col:
         best = int(far.argmin())
         return names[best], 1 - float(far[best]) / (PROFILE * len(top))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            found = [judge(t.decode()) for t in texts]
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array([f[0] for f in found], pa.string()),
-                                              pa.array([f[1] for f in found], pa.float64())], ["id", "lang_pred", "score"])
+    def judge_all(texts: list[bytes]) -> list[pa.Array]:
+        found = [judge(t.decode()) for t in texts]
+        return [pa.array([f[0] for f in found], pa.string()), pa.array([f[1] for f in found], pa.float64())]
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, lang_pred string, score double").withColumnRenamed("id", id_col)
+    return map_texts(docs, lambda: judge_all, "lang_pred string, score double", id_col, text_col)
 
 
 def sample_for_profiles(docs: DataFrame, id_col: str = "doc_id", limit: int = SAMPLE) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.shared import hash_windows, hash_words, labelled_sample, mix, text_slices
+from hourlypanel.llm.shared import hash_windows, hash_words, labelled_sample, map_texts, mix, text_slices
 
 #: Labelled texts that the weights are learned from, at most.
 SAMPLE = 4_000
@@ -191,31 +191,27 @@ def learn_chain(labelled: DataFrame) -> Chain | None:
 
 
 def judge_quality(docs: DataFrame, chain: Chain | None, id_col: str = "doc_id", text_col: str = "text",
-                  content_share: float = CONTENT_SHARE) -> DataFrame:
+                  content_share: float = CONTENT_SHARE, keep: list[str] | None = None) -> DataFrame:
     """Counts and verdict of every text.
 
-    Columns: the id, n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words, content_share, base_failed
-    (under 20 words, or over 30 % of them in repeated windows of eight) and kept. Null and empty texts have no
-    words and fail. Without a chain every line is content. Repeated rows get the same verdict.
+    Columns: the id (or those that ``keep`` names), n_words, word_chars, n_symbols, n_dup_lines, n_repeat_words,
+    content_share, base_failed (under 20 words, or over 30 % of them in repeated windows of eight) and kept.
+    Null and empty texts have no words and fail. Without a chain every line is content. Repeated rows get the
+    same verdict.
     """
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     names = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch, texts in text_slices(batches):
-            lines = measure(texts)
-            marks = decode(chain, lines.features, lines.text) if chain else np.ones(len(lines.text))
-            n_words = lines.counts["n_words"]
-            share = np.bincount(lines.text, marks * lines.words, len(texts)) / np.maximum(1, n_words)
-            failed = (n_words < 20) | (100 * lines.counts["n_repeat_words"] > 30 * n_words)
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), *[pa.array(lines.counts[c].astype(np.int64)) for c in names], pa.array(share),
-                 pa.array(failed), pa.array(~failed & (share >= content_share))],
-                ["id", *names, "content_share", "base_failed", "kept"])
-
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, {', '.join(f'{c} long' for c in names)}, content_share double, "
-                                  "base_failed boolean, kept boolean").withColumnRenamed("id", id_col)
+    def judge(texts: list[bytes]) -> list[pa.Array]:
+        lines = measure(texts)
+        marks = decode(chain, lines.features, lines.text) if chain else np.ones(len(lines.text))
+        n_words = lines.counts["n_words"]
+        share = np.bincount(lines.text, marks * lines.words, len(texts)) / np.maximum(1, n_words)
+        failed = (n_words < 20) | (100 * lines.counts["n_repeat_words"] > 30 * n_words)
+        return [*[pa.array(lines.counts[c].astype(np.int64)) for c in names], pa.array(share), pa.array(failed),
+                pa.array(~failed & (share >= content_share))]
+
+    return map_texts(docs, lambda: judge, f"{', '.join(f'{c} long' for c in names)}, content_share double, "
+                                          "base_failed boolean, kept boolean", id_col, text_col, keep)
 
 
 def sample_for_chain(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", limit: int = SAMPLE) -> DataFrame:

@@ -12,9 +12,11 @@ from hourlypanel.llm.near_dups import find_near_duplicates
 from hourlypanel.llm.packing import pack_documents
 from hourlypanel.llm.secrets import scan_documents
 from hourlypanel.llm.shared import fold_number
-from hourlypanel.llm.token_files import read_token_files, token_file_folder, write_token_files
+from hourlypanel.llm.token_files import read_token_files, write_token_files
+from hourlypanel.llm.top_k import nearest_by_product
 from hourlypanel.llm.toxicity import learn_lexicon, sample_for_lexicon, score_toxicity
-from hourlypanel.session import table_path
+from hourlypanel.llm.warc_index import look_up, write_archives, write_index
+from hourlypanel.session import table_path, work_dir
 
 
 def _read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,7 +57,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place, size and checksum, read back from the token files written for the corpus."""
-    folder = token_file_folder(spark)
+    folder = work_dir(spark, "token-files")
     files = write_token_files(_read(spark, data_dir, "documents"), folder)
     return read_token_files(files, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
@@ -80,3 +82,15 @@ def languages(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = fold_number(F.col("doc_id")) == 0
     profiles = learn_profiles(sample_for_profiles(docs.where(~held_out)))
     return identify_languages(docs, profiles).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest inner products of every hundredth embedding with all others."""
+    return nearest_by_product(_read(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's record, looked up and read back from the archives written for the table."""
+    pages, folder = _read(spark, data_dir, "pages"), work_dir(spark, "warc")
+    directory = write_index(write_archives(pages, folder), folder)
+    return look_up(pages, directory, folder).drop("payload")

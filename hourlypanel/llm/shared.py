@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -118,3 +118,23 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
     ends = np.cumsum(sizes)
     total = int(ends[-1]) if len(ends) else 0
     return flat[np.arange(total) + np.repeat(starts - (ends - sizes), sizes)]
+
+
+def map_texts(docs: DataFrame, score: Callable[[], Callable[[list[bytes]], list[pa.Array]]], columns: str,
+              id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+    """Add columns computed from texts in bounded slices; the result has the id, or ``keep``, and ``columns``.
+
+    ``score`` is called once per task and returns the function that maps a slice to the new columns.
+    """
+    kept = keep or [id_col]
+    source = docs.select(*[F.col(c).alias(f"k{n}") for n, c in enumerate(kept)], F.col(text_col).alias("text"))
+    new = [c.split()[0] for c in columns.split(", ")]
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        per_slice = score()
+        for batch, texts in text_slices(batches):
+            yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *per_slice(texts)],
+                                             [*batch.schema.names[:len(kept)], *new])
+
+    kinds = ", ".join(f"k{n} {source.schema[n].dataType.simpleString()}" for n in range(len(kept)))
+    return source.mapInArrow(run, f"{kinds}, {columns}").withColumnsRenamed({f"k{n}": c for n, c in enumerate(kept)})

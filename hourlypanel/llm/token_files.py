@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from hourlypanel.llm.files import write_file
 from hourlypanel.llm.piece_cache import read_tokenizer, word_tokenizer
 from hourlypanel.llm.shared import stage, text_slices
-from hourlypanel.session import work_dir
 
 MAGIC = 0x544F4B31
 #: Ids after which a task closes a file; a longer document still stays in one file.
@@ -133,8 +132,3 @@ def read_token_files(files: DataFrame, folder: str, id_col: str = "doc_id") -> D
 
     return content.join(files, "file").select("content", "start", "keys").mapInArrow(
         run, f"id {kind}, start long, n_tokens long, ids binary").withColumnRenamed("id", id_col)
-
-
-def token_file_folder(spark) -> str:
-    """A fresh folder for token files below the shared checkpoint folder."""
-    return work_dir(spark, "token-files")

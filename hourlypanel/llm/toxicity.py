@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.shared import hash_windows, hash_words, labelled_sample, mix, stage, text_slices
+from hourlypanel.llm.shared import hash_windows, hash_words, labelled_sample, map_texts, mix, stage, text_slices
 
 #: Labelled texts that the lexicon is learned from, and entries that it can hold, at most.
 SAMPLE, ENTRIES = 12_000, 2_000
@@ -185,18 +185,17 @@ def _calibrate(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
     return lexicon._replace(slope=float(weight[0]), offset=float(weight[1]))
 
 
-def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The probability that each text is toxic: id, score. Null and empty texts score as texts without a match."""
-    source = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+def score_toxicity(docs: DataFrame, lexicon: Lexicon, id_col: str = "doc_id", text_col: str = "text",
+                   keep: list[str] | None = None) -> DataFrame:
+    """The probability that each text is toxic: id, score. Null and empty texts score as texts without a match.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    ``keep`` names the columns to return instead of the id. Repeated rows get the same score.
+    """
+    def start():
         matcher = Matcher(lexicon)
-        for batch, texts in text_slices(batches):
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(
-                [matcher.score(fold(t.decode())) for t in texts], pa.float64())], ["id", "score"])
+        return lambda texts: [pa.array([matcher.score(fold(t.decode())) for t in texts], pa.float64())]
 
-    kind = source.schema["id"].dataType.simpleString()
-    return source.mapInArrow(run, f"id {kind}, score double").withColumnRenamed("id", id_col)
+    return map_texts(docs, start, "score double", id_col, text_col, keep)
 
 
 def sample_for_lexicon(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", limit: int = SAMPLE) -> DataFrame:
