@@ -23,11 +23,12 @@ from hourlypanel.jobs import ingest, inputs, modeling, reports
 from hourlypanel.operators import sampling
 from hourlypanel.plans import gold as layers
 from hourlypanel.schemas import KEYS, TARGET
-from hourlypanel.session import build_session, use_utc
+from hourlypanel.session import build_session, checkpoint_root, use_utc
 
 
 def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True) -> dict:
     use_utc(spark)
+    checkpoint_root(spark)
     summary = {}
     silver = ingest.raw_status_to_hourly_silver(spark, data_dir)
     sinks.write_partitioned(silver, f"{out}/silver_hourly", "part_month")
@@ -54,12 +55,11 @@ def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True)
         spark.read.parquet(f"{out}/bi"),
         ["is_holiday_city", "is_holiday_catalunya", "is_holiday_spain", "holiday_any", "is_rain", "is_heavy_rain",
          "is_windy"]).first().asDict().items()}
-    features = layers.build_feature_table(gp)
-    sinks.write_table(features, f"{out}/features", sort_by=KEYS)
-    f = spark.read.parquet(f"{out}/features")
-    sinks.assert_unique(f, KEYS, "features")
-    if f.where(F.col(TARGET).isNull()).limit(1).count():
+    features = layers.build_feature_table(gp).checkpoint()
+    sinks.assert_unique(features, KEYS, "features")
+    if features.where(F.col(TARGET).isNull()).limit(1).count():
         raise ValueError("features: a target is null")
+    sinks.write_table(features, f"{out}/features", sort_by=KEYS)
     sinks.write_once(reports.random_sample(spark, data_dir), f"{out}/sample_gold")
     sinks.write_table(sampling.shuffled(reports.stratified_holiday_sample(spark, data_dir)),
                       f"{out}/sample_stratified")

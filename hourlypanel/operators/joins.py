@@ -1,29 +1,11 @@
-"""Dimension joins with an explicit size rule.
-
-A dimension is broadcast only when its size is bounded: either it is unique on a key inside a
-known range (at most one row per hour or per day of the span), or a count shows it is small.
-Anything else is joined with a shuffle, so a dimension that grows with the data never ends up
-in every executor's memory.
-"""
+"""Joins with dimensions whose size is bounded by construction."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows we are willing to ship to every executor (about a few tens of MB for narrow rows).
-MAX_BROADCAST_ROWS = 2_000_000
-
 
 def join_bounded(fact: DataFrame, dim: DataFrame, on, how: str = "left") -> DataFrame:
     """Broadcast join for a dimension whose size is bounded by construction (unique key, fixed range)."""
     return fact.join(F.broadcast(dim), on, how)
-
-
-def join_checked(fact: DataFrame, dim: DataFrame, on, how: str = "left",
-                 max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Broadcast join when the dimension has at most ``max_rows`` rows, else a shuffle join."""
-    n = dim.count()
-    if n <= max_rows:
-        return fact.join(F.broadcast(dim), on, how)
-    return fact.join(dim, on, how)

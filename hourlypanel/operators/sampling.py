@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourlypanel.session import checkpoint_root
+
 PREFIX_CHARS = 4
 
 
@@ -89,6 +91,7 @@ def stratified_sample(df: DataFrame, is_stratum: Column, total: int = 1_000_000,
     h = F.md5(F.encode(F.concat_ws("|", F.lit(f"strata-{seed}"), *[F.col(c).cast("string") for c in keys]), "UTF-8"))
     # The input is read by the stratum counts and by both selections; one checkpoint (in the
     # session's checkpoint folder) computes it once instead of once per reader.
+    checkpoint_root(df.sparkSession)
     tagged = (df.withColumn("stratum", F.when(F.coalesce(is_stratum, F.lit(False)), names[0]).otherwise(names[1]))
                 .withColumn("_h", h).checkpoint())
     counts = tagged.agg(F.count_if(F.col("stratum") == names[0]).alias("H"),

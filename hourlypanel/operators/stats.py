@@ -106,7 +106,10 @@ def capped_histogram(values: DataFrame, col: str, bins: int = 50, cap_q: float =
                          .alias("bin_hi"))
     lo, hi = bounds.select("lo").scalar(), bounds.select("hi").scalar()
     width = (hi - lo) / bins
-    idx = F.when(hi > lo, F.least(F.floor((F.col("x") - lo) / width), F.lit(bins - 1))).otherwise(F.lit(0))
+    near = F.floor((F.col("x") - lo) / width)
+    # Rounding can put a value on an edge one bin off, so the edges themselves decide.
+    exact = near + F.when(F.col("x") >= lo + (near + 1) * width, 1).when(F.col("x") < lo + near * width, -1).otherwise(0)
+    idx = F.when(hi > lo, F.least(exact, F.lit(bins - 1))).otherwise(F.lit(0))
     counts = capped.select(idx.cast("int").alias("bin")).groupBy("bin") \
         .agg(F.count(F.lit(1)).cast("bigint").alias("n_stations"))
     return (edges.join(F.broadcast(counts), "bin", "left")
@@ -192,12 +195,13 @@ def _nan_to_null(c: Column) -> Column:
 def safe_corr(a: Column, b: Column) -> Column:
     """Pearson correlation over rows where both are present; null when a side is constant.
 
-    Built from population covariance and variances of the complete rows with ``try_divide``,
-    so a constant column gives null instead of a division error.
+    Built from population covariance and variances of the complete rows. Rounding can leave a
+    constant column a tiny variance, so its smallest and largest values decide.
     """
     both = a.isNotNull() & b.isNotNull()
     x, y = F.when(both, a), F.when(both, b)
-    return F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y)))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    return F.when(varies, F.try_divide(F.covar_pop(x, y), F.sqrt(F.var_pop(x) * F.var_pop(y))))
 
 
 def _pairs(cols):

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from hourlypanel.functions.flags import holiday_any, holiday_scope_final, scope_flags, weather_flags
 from hourlypanel.functions.timeparts import add_calendar, add_cyclical
 from hourlypanel.operators.dedup import dedup_avg_max, dedup_weighted
-from hourlypanel.operators.joins import join_bounded, join_checked
+from hourlypanel.operators.joins import join_bounded
 from hourlypanel.operators.windows import add_lags, add_target
 from hourlypanel.schemas import (BI_COLUMNS, FEATURE_COLUMNS, GOLD_COLUMNS, GOLD_PLUS_COLUMNS, KEYS,
                                  SCOPE_FLAGS, WEATHER)
@@ -53,8 +53,8 @@ def _add_dimensions(df: DataFrame, weather: DataFrame, dates: DataFrame, start=N
         df = join_bounded(df, _weather_in(weather, start, end), "time_hour")
     else:
         d = dates.select("date", F.col("is_holiday").cast("tinyint").alias("is_holiday"))
-        df = join_checked(df, d, "date")
-        df = join_checked(df, weather.select("time_hour", *WEATHER), "time_hour")
+        df = df.join(d, "date", "left")
+        df = df.join(weather.select("time_hour", *WEATHER), "time_hour", "left")
     return df.withColumn("is_holiday", F.coalesce(F.col("is_holiday"), F.lit(0)).cast("tinyint"))
 
 

@@ -10,8 +10,8 @@ State lives in a folder below the shared checkpoint root:
   of its stations are rebuilt from the summed stats of all parts, which recomputes the lags of
   every touched station over its whole history.
 * ``commits``: one marker per applied part; a restart resumes after the last one.
-* ``landed``: the input parts staged once, partitioned by part, so applying a part reads
-  only that part.
+* ``landed``: the parts that a run found not yet applied, partitioned by part, so applying a
+  part reads only that part.
 
 Sums combine across parts exactly like one pass over all rows, so the result equals
 ``finalize_gold`` (up to floating-point summation order).
@@ -97,26 +97,23 @@ def run_incremental(spark: SparkSession, parts: DataFrame, weather: DataFrame, d
     The list of parts (one name per month) is the only thing read to the driver.
     """
     root = root or work_dir(spark, "incremental-gold")
-    landed = stage_parts(spark, parts, root)
     done = committed_parts(spark, root)
-    months = sorted(r["part_month"] for r in landed.select("part_month").distinct().collect())
-    for month in months:
-        if month in done:
-            continue
-        apply_part(spark, root, landed.where(F.col("part_month") == month), weather, dates, month, buckets)
+    pending = parts.where(~F.col("part_month").isin(list(done))) if done else parts
+    landed = stage_parts(spark, pending, root)
+    for month in sorted(r["part_month"] for r in landed.select("part_month").distinct().collect()):
+        if month not in done:
+            apply_part(spark, root, landed.where(F.col("part_month") == month), weather, dates, month, buckets)
     return read_gold(spark, root)
 
 
-def stage_parts(spark: SparkSession, parts: DataFrame, root: str) -> DataFrame:
-    """The landed parts written once, partitioned by part, so each apply reads only its part.
+def stage_parts(spark: SparkSession, pending: DataFrame, root: str) -> DataFrame:
+    """The parts not applied yet, written partitioned by part, so each apply reads only its part.
 
-    A restart finds the staged copy and reuses it; the filter on ``part_month`` is then a
-    partition filter, not a scan of every landed part.
+    A restart stages them again: a part that landed since, or whose copy was cut off, is then whole.
     """
     path = f"{root}/landed"
-    if not _exists(spark, f"{path}/_SUCCESS"):
-        parts.write.mode("overwrite").partitionBy("part_month").parquet(path)
-    return spark.read.schema(parts.schema).option("basePath", path).parquet(path).select(*parts.columns)
+    pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("part_month").parquet(path)
+    return spark.read.schema(pending.schema).option("basePath", path).parquet(path).select(*pending.columns)
 
 
 def read_gold(spark: SparkSession, root: str) -> DataFrame:

@@ -47,7 +47,10 @@ def catalog(snapshots: DataFrame) -> DataFrame:
     matched = kind_raw != ""
     kind = F.when(kind_raw == "_meta", F.lit("meta")).when(matched, kind_raw)
     parsed = F.try_parse_json(F.col("payload"))
-    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT"), F.lit(False))
+    # The parser ignores what follows a value. Inside an array and inside an object it does not.
+    alone = F.try_parse_json(F.concat(F.lit("["), "payload", F.lit("]"))).isNotNull() \
+        & F.try_parse_json(F.concat(F.lit('{"a":'), "payload", F.lit("}"))).isNotNull()
+    is_object = F.coalesce(F.schema_of_variant(parsed).startswith("OBJECT") & alone, F.lit(False))
     return snapshots.select(
         "file_name",
         kind.alias("kind"),

@@ -6,6 +6,8 @@ unparseable values and NaN into null, typed nulls for missing columns, and no ex
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -15,8 +17,14 @@ from hourlypanel.session import table_path
 
 
 def clean_value(c: Column, dtype: T.DataType) -> Column:
-    """Cast that never fails: unparseable values become null, and so does NaN."""
+    """Cast that never fails: unparseable values become null, and so does NaN.
+
+    A whole number written with a fraction, such as ``1609459260.0``, is read as that number.
+    """
     out = c.try_cast(dtype)
+    if isinstance(dtype, T.IntegralType):
+        exact = c.try_cast("decimal(38,6)")
+        out = F.coalesce(out, F.when(exact == F.floor(exact), exact.try_cast(dtype)))
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         out = F.when(F.isnan(out), F.lit(None).cast(dtype)).otherwise(out)
     return out
@@ -51,25 +59,27 @@ def union_parts(dfs, schema: T.StructType | None = None) -> DataFrame:
     return out
 
 
-def read_table(spark: SparkSession, path: str, columns=None) -> DataFrame:
-    """Parquet scan of the requested columns that exist."""
-    df = spark.read.parquet(path)
-    if columns is not None:
-        present = [c for c in columns if c in df.columns]
-        df = df.select(*present)
-    return df
-
-
 def read_parts_files(spark: SparkSession, paths, schema: T.StructType = PARTS) -> DataFrame:
     """Parts landed as separate files whose types drift: each file conformed, then unioned.
 
     One scan per file keeps a file with integer humidity and one with doubles apart, which a
-    single scan with a merged or forced schema would refuse.
+    single scan with a merged or forced schema would refuse. A file without ``part_month`` gets the
+    month in its name (``YYYYMM``, with or without a sign between), and one without ``row_no`` the
+    order of its rows, so the rows keep their order of arrival.
     """
-    paths = list(paths)
+    paths = sorted(paths)
     if not paths:
         raise FileNotFoundError("no landed parts match")
-    return union_parts([spark.read.parquet(p) for p in sorted(paths)], schema)
+    return union_parts([_with_arrival(spark.read.parquet(p), p) for p in paths], schema)
+
+
+def _with_arrival(part: DataFrame, path: str) -> DataFrame:
+    if "part_month" not in part.columns:
+        month = re.search(r"(\d{4})[_-]?(\d{2})(?!\d)", path.rstrip("/").rsplit("/", 1)[-1])
+        if not month:
+            raise ValueError(f"no month in the name of {path}")
+        part = part.withColumn("part_month", F.lit("".join(month.groups())))
+    return part if "row_no" in part.columns else part.withColumn("row_no", F.monotonically_increasing_id())
 
 
 def read_hourly_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,13 +95,19 @@ def read_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_status_csv(spark: SparkSession, path: str, schema: T.StructType = STATUS_REPORTS) -> DataFrame:
     """Monthly CSV exports read with a declared schema; ``source_file`` from the file name.
 
-    Every column is read as text and conformed, so a file with another header (a station
-    information export without report times) still loads, with nulls where columns are missing.
-    ``line_no`` increases with the row's position in its file (not dense), which is all that
-    ordering repeated polls needs.
+    Files may differ in their header: those with the same one are read together, every column as
+    text, and conformed, with nulls where a column is missing (a station information export has no
+    report times). ``line_no`` increases with the row's position in its file (not dense), which is
+    all that ordering repeated polls needs.
     """
-    raw = (spark.read.option("header", True).option("mode", "PERMISSIVE")
-           .option("enforceSchema", False).csv(path)
-           .withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1)))
-    raw = raw.withColumn("line_no", F.monotonically_increasing_id())
-    return conform(raw, schema)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
+                                         F.monotonically_increasing_id().alias("at"))
+    headers: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():  # one row per file
+        headers.setdefault(row.header, []).append(row.file)
+    found = []
+    for files in headers.values():
+        raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(sorted(files))
+        found.append(raw.withColumn("source_file", F.element_at(F.split(F.col("_metadata.file_path"), "/"), -1))
+                     .withColumn("line_no", F.monotonically_increasing_id()))
+    return union_parts(found, schema)

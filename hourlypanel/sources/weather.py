@@ -58,7 +58,7 @@ def weather_dimension(payloads: DataFrame, variables=WEATHER) -> DataFrame:
     not parse are dropped; values stay as they are.
     """
     rows = flatten_hourly_arrays(payloads, variables).where(F.col("time_hour").isNotNull())
-    order = F.struct(F.col("fetched_at"), F.col("file_name"), F.col("pos"))
+    order = F.struct(F.col("fetched_at"), F.col("pos"), F.col("file_name"))
     best = F.min_by(F.struct(*[F.col(v) for v in variables]), order).alias("w")
     return rows.groupBy("time_hour").agg(best).select("time_hour", *[F.col(f"w.{v}").alias(v) for v in variables])
 
