@@ -170,7 +170,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
         F.col("hub"), F.least(F.col("block"), other).alias("i"), F.greatest(F.col("block"), other).alias("j")))
     wanted = stars.join(blocks, "hub").withColumn("block", block).select("id", F.explode(cells).alias("cell")).groupBy(
         "id").agg(F.collect_list("cell").alias("cells"))
-    sets = source.join(wanted, "id").mapInArrow(
+    # Texts that share a bucket grow with the corpus, so small inputs don't get a broadcast plan of their own.
+    sets = source.join(wanted.hint("merge"), "id").mapInArrow(
         _sets(width), "id long, cells array<struct<hub:long,i:int,j:int>>, shingles binary")
     links = sets.select("id", "shingles", F.explode("cells").alias("cell")).select(
         "id", "shingles", "cell.*").groupBy("hub", "i", "j").applyInArrow(_link_block(threshold), "a long, b long")
