@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hourlypanel.llm.components import connected_components
-from hourlypanel.llm.shared import hash_windows, hash_words, mix, stage, text_slices
+from hourlypanel.llm.shared import hash_windows, hash_words, join_groups, mix, stage, text_slices
 
 BINS = 256
 #: Shingles of one block of a star; two blocks are compared in one task.
@@ -155,8 +155,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     rows = rows_per_band(threshold)
     sign = stage(source.mapInArrow(_signatures(width, rows), "id long, n_shingles long, set_id binary, bands array<long>"),
                  "near-dups-signatures")
-    classes = sign.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("rep"))
-    reps = sign.join(classes, (sign.set_id == classes.set_id) & (sign.id == classes.rep), "left_semi").select(
+    classes = sign.where("set_id is not null").groupBy("set_id").agg(F.min("id").alias("rep"), F.count("*").alias("n"))
+    reps = sign.join(classes.select(F.col("rep").alias("id"), "set_id"), ["id", "set_id"], "left_semi").select(
         "id", "n_shingles", F.explode("bands").alias("key"))
     shared = reps.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
     entries = stage(reps.join(shared, "key"), "near-dups-buckets")
@@ -176,8 +176,8 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     links = sets.select("id", "shingles", F.explode("cells").alias("cell")).select(
         "id", "shingles", "cell.*").groupBy("hub", "i", "j").applyInArrow(_link_block(threshold), "a long, b long")
     groups = connected_components(links)
-    member = sign.select("id", "n_shingles", "set_id").join(classes, "set_id", "left").join(
-        groups.withColumnRenamed("node", "rep"), "rep", "left")
+    shared_sets = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").where("n > 1 or component is not null")
+    member = join_groups(sign.select("id", "n_shingles", "set_id"), shared_sets, "set_id", "id")
     component = F.coalesce("component", "rep", "id")
     return member.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"),
                          (F.col("id") == component).alias("kept"))

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.shared import stage
+from hourlypanel.llm.shared import join_groups, stage
 
 
 class Rule(NamedTuple):
@@ -70,13 +70,14 @@ def scan_new(texts: DataFrame, ledger: DataFrame | None = None, rules: tuple[Rul
     return blobs.select("blob", F.explode(F.filter(results, lambda r: r.isNotNull())).alias("r")).select("blob", "r.*")
 
 
-def scan_documents(docs: DataFrame, text_col: str = "text", ledger_path: str | None = None,
+def scan_documents(docs: DataFrame, text_col: str = "text", spread: str = "doc_id", ledger_path: str | None = None,
                    rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """All columns of ``docs`` and ``secrets``: an array of (start, kind_no, end, kind), in that order.
 
     With ``ledger_path``, the folder's ledger is read if it exists, only what it lacks is scanned, and the
     new rows are appended. Without it the scan starts from nothing. Null texts count as empty, empty ones
     have no secrets, and repeated rows get the same findings. A column named ``secrets`` is replaced.
+    ``spread`` names a column of many values, by which the rows of a common text are dealt to tasks.
     """
     spark = docs.sparkSession
     blob = F.unhex(F.sha2(F.coalesce(F.col(text_col), F.lit("")).cast("binary"), 256))
@@ -95,7 +96,7 @@ def scan_documents(docs: DataFrame, text_col: str = "text", ledger_path: str | N
     found = found.dropDuplicates(["blob", "kind"]).groupBy("blob").agg(F.array_sort(F.flatten(F.collect_list(F.transform(
         "spans", lambda s: F.struct(s["start"].alias("start"), F.col("kind_no"), s["end"].alias("end"), F.col("kind")))))).alias("secrets"))
     rows = docs.drop("secrets").withColumn("__blob", blob)
-    return rows.join(found.withColumnRenamed("blob", "__blob"), "__blob", "left").drop("__blob")
+    return join_groups(rows, found.withColumnRenamed("blob", "__blob"), "__blob", spread).drop("__blob")
 
 
 def redact(text: Column, secrets: Column, mark: str = "[secret]") -> Column:

@@ -103,6 +103,18 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_groups(rows: DataFrame, groups: DataFrame, key: str, spread: str, salts: int = 16) -> DataFrame:
+    """Left join of rows with a table of one row per key, where one key may hold a third of all rows.
+
+    Each key's row is repeated for every salt, and the column ``spread`` deals a key's rows over the salts.
+    Both sides are shuffled for the join alone, so Spark can split what is still large.
+    """
+    salt = "__salt"
+    repeated = groups.withColumn(salt, F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = rows.withColumn(salt, F.pmod(F.xxhash64(spread), F.lit(salts)).cast("int"))
+    return dealt.join(repeated, [key, salt], "left").drop(salt)
+
+
 def fold_number(key: Column, folds: int = 5) -> Column:
     """The fold of a row: CRC-32 of its key as text, modulo ``folds``. Fold 0 is held out."""
     return F.crc32(key.cast("string").cast("binary")) % folds

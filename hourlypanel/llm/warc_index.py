@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlypanel.llm.files import open_folder, write_file
-from hourlypanel.llm.shared import stage, text_slices
+from hourlypanel.llm.shared import join_groups, stage, text_slices
 
 #: Bytes after which a task closes an archive, and captures in one block of the index.
 ARCHIVE_BYTES, BLOCK_CAPTURES = 32 << 20, 512
@@ -70,7 +70,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "2024-01-01T00:00:
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).alias("html"))
     rows = rows.withColumn("sha1", F.sha1(F.col("html").cast("binary")))
     first = rows.groupBy("sha1").agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    rows = rows.join(first, "sha1", "left").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
+    rows = join_groups(rows, first, "sha1", "page_id").withColumn("refers_to", F.when(F.col("first") < F.col("page_id"), F.col("first")))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         captures, records, size = [], [], 0
