@@ -4,10 +4,14 @@ dashboard table and feature table."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hourlypanel.functions.holidays import holiday_dimension_for_panel
 from hourlypanel.jobs import inputs
+from hourlypanel.operators.windows import outages
 from hourlypanel.plans import gold as layers
 from hourlypanel.plans import incremental
+from hourlypanel.session import work_dir
 
 
 def build_gold_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,3 +45,17 @@ def incremental_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold built by applying the landed parts one month at a time into a fresh table."""
     return incremental.run_incremental(spark, inputs.hourly_parts(spark, data_dir), inputs.weather(spark, data_dir),
                                        inputs.holiday_dates(spark, data_dir))
+
+
+def holiday_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The generated holiday calendar for the years of the landed parts, written as CSV and read back."""
+    in_range = F.year("time_hour").between(layers.RANGE_START.year, layers.RANGE_END.year)
+    path = work_dir(spark, "holidays")
+    calendar = holiday_dimension_for_panel(inputs.hourly_parts(spark, data_dir).where(in_range), "time_hour")
+    calendar.write.option("header", True).option("encoding", "UTF-8").csv(path)
+    return spark.read.option("header", True).schema("date DATE, is_holiday INT, scope STRING, name STRING").csv(path)
+
+
+def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every gap in each station's hourly history, with the number of hours that are missing."""
+    return outages(inputs.gold(spark, data_dir))

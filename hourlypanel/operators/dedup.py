@@ -1,6 +1,6 @@
 """Strategies that merge repeated station-hours. They give different answers on the same input.
 
-All of them are single hash aggregations, so Spark combines map-side before the shuffle: a key
+All of them are single grouped aggregations, so Spark combines map-side before the shuffle: a key
 that repeats many times costs one partial buffer per task, never one task for all its rows.
 "Arrival order" is an explicit ordering struct (``part_month``, ``row_no`` by default),
 because Spark rows have no order of their own.

@@ -34,3 +34,17 @@ def add_target(df: DataFrame, value: str = VALUE, horizon: int = 1, name: str =
     """The value ``horizon`` rows later; rows without one are dropped."""
     df = df.withColumn(name, F.lead(value, horizon).over(entity_window(partition_cols, order_cols)))
     return df.where(F.col(name).isNotNull()) if drop_missing else df
+
+
+def outages(panel: DataFrame) -> DataFrame:
+    """Gaps between a station's successive hours: station_id, last_hour, next_hour, missing_hours.
+
+    The local hour that clocks skip on the last Sunday of March is not missing.
+    """
+    before = F.lag("time_hour").over(entity_window())
+    gaps = panel.select("station_id", before.alias("last_hour"), F.col("time_hour").alias("next_hour")).where("last_hour is not null")
+    march = F.transform(F.sequence(F.year("last_hour"), F.year("next_hour")), lambda y: F.make_date(y, F.lit(3), F.lit(31)))
+    skipped = F.transform(march, lambda d: F.date_sub(d, F.dayofweek(d) - 1).cast("timestamp_ntz") + F.expr("interval 2 hours"))
+    between = F.size(F.filter(skipped, lambda t: (t > F.col("last_hour")) & (t < F.col("next_hour"))))
+    missing = F.timestamp_diff("HOUR", F.col("last_hour"), F.col("next_hour")) - 1 - between
+    return gaps.withColumn("missing_hours", missing.cast("bigint")).where("missing_hours > 0")

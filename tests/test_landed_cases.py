@@ -6,8 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 import oracle
-from hourlypanel.jobs import inputs
+from hourlypanel.jobs import inputs, panel
 from hourlypanel.operators import stats
+from hourlypanel.operators.windows import outages
 from hourlypanel.plans import gold as layers
 from hourlypanel.plans import incremental
 from hourlypanel.sources import feed, parts, weather
@@ -66,3 +67,16 @@ def test_part_files_without_row_numbers_keep_their_order(spark, tmp_path):
         spark.createDataFrame([(s,) for s in stations], "station_id long").coalesce(1).write.parquet(f"{tmp_path}/part_{month}")
     got = parts.read_parts_files(spark, [f"{tmp_path}/part_2021_02", f"{tmp_path}/part_2021_01"]).orderBy("part_month", "row_no").collect()
     assert [(r.part_month, r.station_id) for r in got] == [("202101", 8), ("202101", 2), ("202102", 9), ("202102", 3), ("202102", 5)]
+
+
+def test_outages_leave_out_the_hour_that_clocks_skip(spark):
+    hours = [(1, "2024-03-31 01:00"), (1, "2024-03-31 03:00"), (1, "2024-03-31 06:00"), (2, "2024-03-30 23:00"), (2, "2024-03-31 04:00")]
+    df = spark.createDataFrame(hours, "station_id long, t string").selectExpr("station_id", "cast(t as timestamp_ntz) time_hour")
+    got = sorted((r.station_id, r.last_hour.hour, r.next_hour.hour, r.missing_hours) for r in outages(df).collect())
+    assert got == [(1, 3, 6, 2), (2, 23, 4, 3)]
+
+
+def test_holiday_calendar_covers_the_years_of_the_parts(spark, data_root):
+    rows = panel.holiday_dimension(spark, f"{data_root}/sf0.001").collect()
+    names = {str(r.date): (r.scope, r.name) for r in rows}
+    assert len(rows) == 112 and names["2024-04-01"] == ("catalunya", "Lunes de Pascua") and names["2024-05-20"][0] == "city"
