@@ -77,6 +77,16 @@ def work_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
+def folder_entries(spark: SparkSession, path: str) -> list[tuple[str, int, int]]:
+    """Name, bytes and time of change of each entry of a folder, by name; nothing if the folder is missing."""
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return []
+    return sorted((f.getPath().getName(), files.getContentSummary(f.getPath()).getLength(), f.getModificationTime())
+                  for f in files.listStatus(folder))
+
+
 def table_path(data_dir: str, name: str) -> str:
     """Location of one landed table inside a data folder."""
     return os.path.join(data_dir, f"{name}.parquet") if "://" not in data_dir \

@@ -17,8 +17,11 @@ def write_table(df: DataFrame, path: str, sort_by=None) -> None:
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite only the partitions of ``by`` present in ``df``."""
-    (df.repartition(by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrite only the partitions of ``by`` present in ``df``.
+
+    Rebalancing gives small partitions one file each and splits large ones over several tasks.
+    """
+    (df.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(by).parquet(path))
 
 

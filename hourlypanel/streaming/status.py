@@ -1,23 +1,29 @@
 """Streaming jobs over landed files: hourly station means and the latest status per station.
 
-Both are Structured Streaming queries with ``foreachBatch`` upserts into Parquet tables below
-the shared checkpoint root. The streaming checkpoint records which files each micro-batch
-read, and every batch upsert is idempotent (it rewrites whole partitions from the merged
-state), so a restart neither loses nor double-counts rows.
+Both are Structured Streaming queries with ``foreachBatch`` writes into Parquet tables below the shared
+checkpoint root. The streaming checkpoint records which files each micro-batch read. A batch only ever
+adds files: nothing stored is replaced, so a stop at any moment loses no row. A batch that runs again
+after a stop adds rows that say the same, and readers count them once.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlypanel.functions.timeparts import LOCAL_TZ, local_hour_from_epoch
 from hourlypanel.schemas import MEASURES, RAW_MEASURES, STATUS_REPORTS
+from hourlypanel.session import folder_entries
 from hourlypanel.sources import feed
 from hourlypanel.sources.parts import conform
 
 POLL_ORDER = ["source_file", "line_no"]
 SNAPSHOT_SCHEMA = "file_name STRING, payload STRING"
+HOURLY_SCHEMA = "station_id BIGINT, time_hour TIMESTAMP_NTZ, " + ", ".join(f"{m} DOUBLE" for m in MEASURES) + ", obs_count BIGINT"
+#: Landed bytes that one micro-batch reads, beyond its first file.
+BATCH_BYTES = 1 << 30
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -25,7 +31,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
 
 
-def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int):
+def stream_reader(spark: SparkSession, path: str, schema, batch_bytes: int = BATCH_BYTES):
     """A file-stream reader over ``path``; a single landed file is read through its folder.
 
     The file source watches folders, so a path that is one file becomes its parent folder
@@ -34,7 +40,7 @@ def stream_reader(spark: SparkSession, path: str, schema, files_per_batch: int):
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", batch_bytes)
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         return reader.option("pathGlobFilter", p.getName()), p.getParent().toString()
     return reader, path
@@ -46,8 +52,8 @@ def first_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
     """One row per (station, report time) with a positive time: the first poll by file and line.
 
     Adds the local ``time_hour`` and its ``week`` (the Monday it starts, ``yyyyMMdd``), the
-    partition of the state: reports arrive at most days late, so a batch touches one or two
-    weeks and rewrites only those.
+    partition of the stored polls: reports arrive at most days late, so a batch reads back one
+    or two weeks.
     """
     first = F.min_by(F.struct(*[F.col(m) for m in RAW_MEASURES]), F.struct(*POLL_ORDER))
     polls = (reports.where(F.col("last_reported") > 0)
@@ -69,51 +75,50 @@ def merge_polls(polls: DataFrame) -> DataFrame:
 
 
 def hourly_from_polls(polls: DataFrame) -> DataFrame:
-    """Hourly means of the kept polls and their count, keeping the ``week`` partition."""
-    return polls.groupBy("station_id", "time_hour", "week").agg(
+    """Hourly means of the kept polls and their count."""
+    return polls.groupBy("station_id", "time_hour").agg(
         *[F.avg(r).alias(o) for r, o in zip(RAW_MEASURES, MEASURES)], F.count(F.lit(1)).alias("obs_count"))
 
 
-def upsert_status_batch(spark: SparkSession, batch: DataFrame, state: str) -> None:
-    """Merge one micro-batch of raw reports into the poll and hourly tables of ``state``.
+def upsert_status_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
+    """Store one micro-batch's polls and a new version of each station-hour they belong to.
 
-    Only the weeks the batch touches are rewritten: their stored polls are read, merged with
-    the batch's polls, checkpointed (so the rewrite does not read what it replaces), and both
-    tables' partitions for those weeks are overwritten, one file per week.
+    The polls are stored first. Then the touched station-hours are computed anew from all their stored
+    polls and added under the batch's number; ``read_hourly`` takes the newest version of each.
     """
+    polls_path = f"{state}/polls"
     new = first_polls(conform(batch, STATUS_REPORTS))
     weeks = [r["week"] for r in new.select("week").distinct().collect()]
     if not weeks:
         return
-    polls_path, hourly_path = f"{state}/polls", f"{state}/hourly"
-    merged = new
-    if _exists(spark, polls_path):
-        old = spark.read.schema(new.schema).parquet(polls_path).where(F.col("week").isin(weeks))
-        merged = new.unionByName(old.select(*new.columns))
-    merged = merge_polls(merged).checkpoint(eager=True)
-    for table, path in ((merged, polls_path), (hourly_from_polls(merged), hourly_path)):
-        (table.repartition("week").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-              .partitionBy("week").parquet(path))
-
-
-def run_status_stream(spark: SparkSession, source_path: str, state: str, files_per_batch: int = 1) -> DataFrame:
+    # Rebalancing by week splits a week with many polls over several tasks and files.
+    new.hint("rebalance", F.col("week")).write.mode("append").partitionBy("week").parquet(polls_path)
+    touched = new.select("station_id", "time_hour").distinct()
+    stored = spark.read.schema(new.schema).parquet(polls_path).where(F.col("week").isin(weeks))
+    polls = merge_polls(stored.join(touched, ["station_id", "time_hour"], "left_semi"))
+    hourly_from_polls(polls).withColumn("version", F.lit(batch_id).cast("bigint")) \
+        .write.mode("append").parquet(f"{state}/hourly")
+
+
+def run_status_stream(spark: SparkSession, source_path: str, state: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream landed status files through the hourly upsert until no file is left; the hourly table."""
-    reader, folder = stream_reader(spark, source_path, STATUS_REPORTS, files_per_batch)
+    reader, folder = stream_reader(spark, source_path, STATUS_REPORTS, batch_bytes)
     stream = reader.parquet(folder)
-    query = (stream.writeStream.foreachBatch(lambda df, _: upsert_status_batch(spark, df, state))
+    query = (stream.writeStream.foreachBatch(lambda df, n: upsert_status_batch(spark, df, n, state))
              .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return read_hourly(spark, state)
 
 
 def read_hourly(spark: SparkSession, state: str) -> DataFrame:
-    cols = ["station_id", "time_hour", *MEASURES, "obs_count"]
+    """The newest version of every station-hour."""
     path = f"{state}/hourly"
     if not _exists(spark, path):
-        return spark.createDataFrame([], "station_id BIGINT, time_hour TIMESTAMP_NTZ, bikes_available_mean DOUBLE, "
-                                         "docks_available_mean DOUBLE, mechanical_mean DOUBLE, ebike_mean DOUBLE, "
-                                         "obs_count BIGINT")
-    return spark.read.parquet(path).select(*cols)
+        return spark.createDataFrame([], HOURLY_SCHEMA)
+    values = [*MEASURES, "obs_count"]
+    rows = spark.read.schema(f"{HOURLY_SCHEMA}, version BIGINT").parquet(path)
+    return rows.groupBy("station_id", "time_hour").agg(F.max_by(F.struct(*values), "version").alias("r")) \
+        .select("station_id", "time_hour", *[F.col(f"r.{v}").alias(v) for v in values])
 
 
 # ---------------------------------------------------------------- latest station status
@@ -122,36 +127,54 @@ STATION_COLUMNS = ["station_id", "snapshot_ts", "source", "last_reported", "bike
                    "mechanical", "ebike", "status"]
 
 
-def upsert_station_batch(spark: SparkSession, batch: DataFrame, state: str) -> None:
+STATION_SCHEMA = ("station_id BIGINT, snapshot_ts TIMESTAMP, source STRING, last_reported BIGINT, bikes_available DOUBLE, "
+                  "docks_available DOUBLE, mechanical DOUBLE, ebike DOUBLE, status STRING")
+
+
+def _versions(spark: SparkSession, table: str) -> dict[int, str]:
+    """Completely written folders of a table by the number of the batch that wrote them."""
+    names = [name for name, _, _ in folder_entries(spark, table)]
+    return {int(n.split("-")[0]): f"{table}/{n}" for n in names if _exists(spark, f"{table}/{n}/_SUCCESS")}
+
+
+def _write_version(df: DataFrame, table: str, batch_id: int) -> None:
+    df.write.parquet(f"{table}/{batch_id:010d}-{uuid.uuid4().hex[:8]}")
+
+
+def upsert_station_batch(spark: SparkSession, batch: DataFrame, batch_id: int, state: str) -> None:
     """Merge one micro-batch of snapshot files into the station table; set aside unreadable files.
 
-    The station table holds one row per station, so it is rewritten whole from the merge of
-    the stored rows and the batch's rows.
+    The station table holds one row per station, so each batch writes a whole new version of it from the
+    version before and the batch's rows. A version counts once it is complete.
     """
     rows, quarantine = feed.status_rows_and_quarantine(batch)
-    quarantine.write.mode("append").parquet(f"{state}/quarantine")
-    table = f"{state}/stations"
+    _write_version(quarantine, f"{state}/quarantine", batch_id)
     candidates = rows.select(*STATION_COLUMNS)
-    if _exists(spark, table):
-        candidates = candidates.unionByName(spark.read.parquet(table).select(*STATION_COLUMNS))
-    merged = feed.latest_status(candidates).select(*STATION_COLUMNS).checkpoint(eager=True)
-    merged.write.mode("overwrite").parquet(table)
+    before = {n: path for n, path in _versions(spark, f"{state}/stations").items() if n < batch_id}
+    if before:
+        candidates = candidates.unionByName(spark.read.schema(STATION_SCHEMA).parquet(before[max(before)]))
+    _write_version(feed.latest_status(candidates).select(*STATION_COLUMNS), f"{state}/stations", batch_id)
 
 
-def run_station_stream(spark: SparkSession, source_path: str, state: str, files_per_batch: int = 1) -> DataFrame:
+def run_station_stream(spark: SparkSession, source_path: str, state: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """Stream landed snapshot tables through the station upsert; the station table."""
-    reader, folder = stream_reader(spark, source_path, SNAPSHOT_SCHEMA, files_per_batch)
+    reader, folder = stream_reader(spark, source_path, SNAPSHOT_SCHEMA, batch_bytes)
     stream = reader.parquet(folder)
-    query = (stream.writeStream.foreachBatch(lambda df, _: upsert_station_batch(spark, df, state))
+    query = (stream.writeStream.foreachBatch(lambda df, n: upsert_station_batch(spark, df, n, state))
              .option("checkpointLocation", f"{state}/_checkpoint").trigger(availableNow=True).start())
     query.awaitTermination()
     return read_stations(spark, state)
 
 
 def read_stations(spark: SparkSession, state: str) -> DataFrame:
-    path = f"{state}/stations"
-    if not _exists(spark, path):
-        return spark.createDataFrame([], "station_id BIGINT, snapshot_ts TIMESTAMP, source STRING, "
-                                         "last_reported BIGINT, bikes_available DOUBLE, docks_available DOUBLE, "
-                                         "mechanical DOUBLE, ebike DOUBLE, status STRING")
-    return spark.read.parquet(path).select(*STATION_COLUMNS)
+    """The newest complete version of the station table."""
+    found = _versions(spark, f"{state}/stations")
+    if not found:
+        return spark.createDataFrame([], STATION_SCHEMA)
+    return spark.read.schema(STATION_SCHEMA).parquet(found[max(found)])
+
+
+def read_quarantine(spark: SparkSession, state: str) -> DataFrame | None:
+    """The unreadable files of all batches, each batch once; None before the first batch."""
+    found = _versions(spark, f"{state}/quarantine")
+    return spark.read.parquet(*found.values()) if found else None

@@ -53,7 +53,7 @@ def test_status_stream_matches_batch_and_restarts(spark, data_root):
     landing = tempfile.mkdtemp(prefix="landing-")
     _split_status_files(data_root, landing)
     state = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
-    first = status.run_status_stream(spark, landing, state)
+    first = status.run_status_stream(spark, landing, state, batch_bytes=1)
     # A restart with nothing new changes nothing.
     again = status.run_status_stream(spark, landing, state)
     want = ingest.status_hourly_rollup_all_files(spark, _dir(data_root, "sf0.01"))
@@ -83,10 +83,55 @@ def test_station_stream_latest_wins(spark, data_root):
     got = status.run_station_stream(spark, os.path.join(d, "feed_snapshots.parquet"), state)
     want = feed.latest_status(ingest.feed_status_rows(spark, d)).select(*status.STATION_COLUMNS)
     oracle.assert_same_rows(got, want.toPandas(), keys=["station_id"])
-    quarantined = spark.read.parquet(f"{state}/quarantine")
+    quarantined = status.read_quarantine(spark, state)
     assert quarantined.where(F.col("reason").isNull()).count() == 0
 
 
+class Stopped(Exception):
+    pass
+
+
+def test_status_batch_stopped_between_its_writes(spark, data_root, monkeypatch):
+    """A batch that stops after storing its polls, then runs again, neither loses nor repeats a row."""
+    reports = spark.read.parquet(os.path.join(_dir(data_root), "status_reports.parquet"))
+    names = sorted(r[0] for r in reports.select("source_file").distinct().collect())
+    early = F.col("source_file") <= names[len(names) // 2]
+    state = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    status.upsert_status_batch(spark, reports.where(early), 0, state)
+    before = status.read_hourly(spark, state).toPandas()
+
+    def stop(polls):
+        raise Stopped
+
+    with monkeypatch.context() as m:
+        m.setattr(status, "hourly_from_polls", stop)
+        with pytest.raises(Stopped):
+            status.upsert_status_batch(spark, reports.where(~early), 1, state)
+    keys = ["station_id", "time_hour"]
+    oracle.assert_same_rows(status.read_hourly(spark, state), before, keys=keys)
+    for _ in range(2):  # the second run repeats a batch that was complete
+        status.upsert_status_batch(spark, reports.where(~early), 1, state)
+    want = ingest.status_hourly_rollup_all_files(spark, _dir(data_root))
+    oracle.assert_same_rows(status.read_hourly(spark, state), want.toPandas(), keys=keys)
+
+
+def test_station_batch_stopped_during_its_write(spark, data_root):
+    """An incomplete version of the station table is ignored, and the batch that left it can run again."""
+    snapshots = spark.read.parquet(os.path.join(_dir(data_root), "feed_snapshots.parquet"))
+    early = F.crc32("file_name") % 2 == 0
+    state = tempfile.mkdtemp(prefix="state-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+    status.upsert_station_batch(spark, snapshots.where(early), 0, state)
+    before = status.read_stations(spark, state).toPandas()
+    os.makedirs(f"{state}/stations/0000000001-stopped/_temporary")
+    oracle.assert_same_rows(status.read_stations(spark, state), before, keys=["station_id"])
+    for _ in range(2):
+        status.upsert_station_batch(spark, snapshots.where(~early), 1, state)
+    want = feed.latest_status(ingest.feed_status_rows(spark, _dir(data_root))).select(*status.STATION_COLUMNS)
+    oracle.assert_same_rows(status.read_stations(spark, state), want.toPandas(), keys=["station_id"])
+    want = ingest.feed_status_quarantine(spark, _dir(data_root))
+    assert status.read_quarantine(spark, state).count() == want.count()
+
+
 def test_latest_status_rules(spark):
     # Made-up status rows for the test.
     rows = [("2025-12-01 10:00:00", "primary", 1, 100, 5.0), ("2025-12-01 11:00:00", "mirror", 1, 90, 6.0),
