@@ -3,10 +3,8 @@
 Each statistic is a built-in aggregate, so it is computed with map-side partial aggregation.
 Many columns are aggregated in one wide pass and reshaped into long rows afterwards.
 
-Exact quantiles use Spark's ``percentile`` aggregate, whose buffer holds one count per
-*distinct* value of the column (not one entry per row); panel measures are means of small
-integer counts or readings with a fixed resolution, so that map stays small. For unbounded
-value domains use ``approx_quantiles`` instead, which has a fixed-size sketch.
+Exact quantiles and ranks count the rows of each distinct value first, then add the counts up in
+slices of the value range, so neither a frequent value nor a long list of values ends in one task.
 """
 
 from __future__ import annotations
@@ -16,9 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlypanel.operators.reshape import stack_structs
+from hourlypanel.session import checkpoint_root
 
 PERCENTILES = [0.01, 0.05, 0.50, 0.95, 0.99]
 PERCENTILE_NAMES = ["p01", "p05", "p50", "p95", "p99"]
+#: Equal parts of a column's value range; each is added up on its own.
+SLICES = 1024
 
 
 def mean_by(df: DataFrame, by: str, cols: dict) -> DataFrame:
@@ -122,16 +123,55 @@ def _nonnull_double(c: str) -> Column:
     return F.col(c).cast("double")
 
 
-def exact_quantiles(df: DataFrame, cols, ps=PERCENTILES, names=PERCENTILE_NAMES) -> DataFrame:
+def _count_once(counts: DataFrame) -> DataFrame:
+    """Writes the counts to the shared checkpoint folder, since several steps read them."""
+    checkpoint_root(counts.sparkSession)
+    return counts.checkpoint()
+
+
+def running_counts(counts: DataFrame, by: list, x: str) -> DataFrame:
+    """Adds ``below``, the rows with a smaller value in the group, and ``total``, all its rows.
+
+    ``counts`` has one row per group and distinct value ``x`` (a double) with its number of rows ``c``. Both
+    broadcast sides are small whatever the data: one row per group, and ``SLICES`` rows per group.
+    """
+    bounds = counts.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
+    place = F.floor((F.col(x) - F.col("_lo")) / F.nullif(F.col("_hi") - F.col("_lo"), F.lit(0.0)) * SLICES)
+    sliced = counts.join(F.broadcast(bounds), by).withColumn("_slice", F.coalesce(place, F.lit(0))).drop("_lo", "_hi")
+    group = Window.partitionBy(*by)
+    before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    sums = sliced.groupBy(*by, "_slice").agg(F.sum("c").alias("_c")).select(
+        *by, "_slice", F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_before"), F.sum("_c").over(group).alias("total"))
+    inside = Window.partitionBy(*by, "_slice").orderBy(x).rowsBetween(Window.unboundedPreceding, -1)
+    return (sliced.withColumn("_inside", F.coalesce(F.sum("c").over(inside), F.lit(0)))
+                  .join(F.broadcast(sums), [*by, "_slice"])
+                  .withColumn("below", F.col("_before") + F.col("_inside")).drop("_slice", "_before", "_inside"))
+
+
+def grouped_quantiles(values: DataFrame, by: list, x: str, ps, names) -> DataFrame:
+    """Per group: ``n_values`` (non-null) and quantiles interpolated at ``p * (n - 1)``, null without values."""
+    counts = _count_once(values.groupBy(*by, x).agg(F.count(x).alias("c")))
+    position = [F.greatest(F.col("total") - 1, F.lit(0)) * F.lit(float(p)) for p in ps]
+
+    def value_at(rank: Column) -> Column:
+        return F.min(F.when(F.col("below") + F.col("c") > rank, F.col(x)))
+
+    found = running_counts(counts, by, x).groupBy(*by).agg(
+        F.max("total").cast("bigint").alias("n_values"),
+        *[F.struct(value_at(F.floor(q)).alias("a"), value_at(F.ceil(q)).alias("b"), F.max(q - F.floor(q)).alias("part")).alias(f"_{n}")
+          for q, n in zip(position, names)])
+    return found.select(*by, "n_values", *[
+        F.when(F.col(f"_{n}.a") == F.col(f"_{n}.b"), F.col(f"_{n}.a"))
+        .otherwise(F.col(f"_{n}.a") * (1 - F.col(f"_{n}.part")) + F.col(f"_{n}.b") * F.col(f"_{n}.part")).alias(n) for n in names])
+
+
+def exact_quantiles(df: DataFrame, cols, ps=PERCENTILES, names=PERCENTILE_NAMES, name_col: str = "column_name") -> DataFrame:
     """Per column: non-null count and interpolated quantiles at ``p*(n-1)``; null when empty."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [F.count(c).alias(f"n{i}"), F.percentile(_nonnull_double(c), list(ps)).alias(f"q{i}")]
-    wide = df.agg(*aggs)
-    rows = {c: F.struct(F.col(f"n{i}").cast("bigint").alias("n_values"),
-                        *[F.col(f"q{i}")[j].alias(nm) for j, nm in enumerate(names)])
-            for i, c in enumerate(cols)}
-    return stack_structs(wide, rows)
+    each = F.explode(F.array(*[F.struct(F.lit(c).alias(name_col), _nonnull_double(c).alias("x")) for c in cols]))
+    found = grouped_quantiles(df.select(each.alias("v")).select("v.*"), [name_col], "x", ps, names)
+    every = df.sparkSession.range(1).select(F.explode(F.array(*[F.lit(c) for c in cols])).alias(name_col))
+    return every.join(F.broadcast(found), name_col, "left") \
+        .select(name_col, F.coalesce("n_values", F.lit(0)).cast("bigint").alias("n_values"), *names)
 
 
 def approx_quantiles(df: DataFrame, cols, ps=PERCENTILES, names=PERCENTILE_NAMES,
@@ -159,31 +199,27 @@ def describe(df: DataFrame, cols) -> DataFrame:
     for i, c in enumerate(cols):
         x = _nonnull_double(c)
         aggs += [F.count(c).alias(f"n{i}"), F.avg(x).alias(f"m{i}"), F.stddev_samp(x).alias(f"s{i}"),
-                 F.min(x).alias(f"lo{i}"), F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"), F.max(x).alias(f"hi{i}")]
+                 F.min(x).alias(f"lo{i}"), F.max(x).alias(f"hi{i}")]
     wide = df.agg(*aggs)
     rows = {c: F.struct(F.col(f"n{i}").cast("bigint").alias("count"), F.col(f"m{i}").alias("mean"),
                         F.col(f"s{i}").alias("std"), F.col(f"lo{i}").alias("min"),
-                        F.col(f"q{i}")[0].alias("q25"), F.col(f"q{i}")[1].alias("q50"),
-                        F.col(f"q{i}")[2].alias("q75"), F.col(f"hi{i}").alias("max"))
+                        F.col(f"hi{i}").alias("max"))
             for i, c in enumerate(cols)}
-    return stack_structs(wide, rows)
+    quartiles = exact_quantiles(df, cols, [0.25, 0.5, 0.75], ["q25", "q50", "q75"])
+    return stack_structs(wide, rows).join(F.broadcast(quartiles), "column_name") \
+        .select("column_name", "count", "mean", "std", "min", "q25", "q50", "q75", "max")
 
 
 def box_stats(df: DataFrame, flags, value: str = "bikes_available_mean") -> DataFrame:
     """Five-number summary of ``value`` per (flag, flag value) that occurs.
 
-    Each row is emitted once per flag (an explode of a few structs), then one grouped
-    aggregation computes all groups together.
+    Each row is emitted once per flag (an explode of a few structs) and counted by value at once.
     """
     per_flag = F.explode(F.array(*[F.struct(F.lit(f).alias("flag"), F.col(f).cast("int").alias("value"))
                                    for f in flags]))
     long = df.select(per_flag.alias("fv"), F.col(value).cast("double").alias("x")) \
         .select("fv.flag", "fv.value", "x").where(F.col("value").isNotNull())
-    return (long.groupBy("flag", "value")
-                .agg(F.count("x").cast("bigint").alias("n_values"), F.min("x").alias("min"),
-                     F.percentile("x", [0.25, 0.5, 0.75]).alias("q"), F.max("x").alias("max"))
-                .select("flag", "value", "n_values", "min", F.col("q")[0].alias("q1"),
-                        F.col("q")[1].alias("median"), F.col("q")[2].alias("q3"), "max"))
+    return grouped_quantiles(long, ["flag", "value"], "x", [0.0, 0.25, 0.5, 0.75, 1.0], ["min", "q1", "median", "q3", "max"])
 
 
 # ---------------------------------------------------------------- correlations
@@ -252,31 +288,30 @@ def pearson_matrix(df: DataFrame, cols) -> DataFrame:
     return _long_matrix(df.sparkSession, per_pair, cols, "r")
 
 
-def _average_ranks(long: DataFrame, side: str) -> DataFrame:
-    """Tie-averaged rank of each distinct value per pair: rows below it plus (ties + 1) / 2.
+def _centred_ranks(counts: DataFrame, side: str) -> DataFrame:
+    """Tie-averaged rank of each distinct value per pair, less the mean rank of the pair.
 
-    Counts per (pair, value) are a grouped aggregation; the running total then walks the
-    distinct values of one pair and column, so a window partition holds distinct values,
-    never rows.
+    The rank is the rows below plus (ties + 1) / 2, and the mean rank (rows + 1) / 2.
     """
-    counts = long.groupBy("pair", side).agg(F.count(F.lit(1)).alias("c"))
-    w = Window.partitionBy("pair").orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("c").over(w), F.lit(0))
-    return counts.select("pair", side, (below + (F.col("c") + 1) / 2.0).alias(f"r{side}"))
+    values = counts.groupBy("pair", side).agg(F.sum("c").alias("c"))
+    return running_counts(values, ["pair"], side).select(
+        "pair", side, (F.col("below") + (F.col("c") - F.col("total")) / 2.0).alias(f"r{side}"))
 
 
 def spearman_matrix(df: DataFrame, cols) -> DataFrame:
     """Long Spearman matrix ``(col_a, col_b, n_pairs, rho)``: ranks per pair over complete rows.
 
-    Each row is emitted once per unordered pair in which both values are present; average
-    ranks are computed per pair and joined back on (pair, value); the correlation of the two
-    rank columns gives rho. The mirror half repeats the value.
+    Rows are counted per unordered pair of columns and pair of values before anything is shuffled. Ranks
+    are computed over distinct values and joined to these counts, never to rows. rho is null when a side
+    is constant, and the mirror half repeats the value.
     """
     cols = list(cols)
-    long = _pair_rows(df, cols)
-    ranked = long.join(_average_ranks(long, "x"), ["pair", "x"]).join(_average_ranks(long, "y"), ["pair", "y"])
-    per_pair = ranked.groupBy("pair").agg(F.count(F.lit(1)).cast("bigint").alias("n_pairs"),
-                                          _nan_to_null(safe_corr(F.col("rx"), F.col("ry"))).alias("rho"))
+    counts = _count_once(_pair_rows(df, cols).groupBy("pair", "x", "y").agg(F.count(F.lit(1)).alias("c")))
+    ranked = counts.join(_centred_ranks(counts, "x"), ["pair", "x"]).join(_centred_ranks(counts, "y"), ["pair", "y"])
+    c, x, y = F.col("c"), F.col("rx"), F.col("ry")
+    per_pair = ranked.groupBy("pair").agg(
+        F.sum("c").cast("bigint").alias("n_pairs"),
+        F.try_divide(F.sum(c * x * y), F.sqrt(F.sum(c * x * x)) * F.sqrt(F.sum(c * y * y))).alias("rho"))
     return _long_matrix(df.sparkSession, per_pair, cols, "rho")
 
 

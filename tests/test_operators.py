@@ -6,6 +6,7 @@ import math
 import random
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -94,6 +95,21 @@ def test_quantiles_and_describe(spark):
     assert empty["n_values"] == 0 and empty["p50"] is None
 
 
+def test_quantiles_and_ranks_over_many_slices(spark):
+    """Frequent values, an outlier and ties, against a direct computation."""
+    rnd = random.Random(3)
+    rows = [(0.0 if rnd.random() < 0.6 else round(rnd.gauss(0, 3), 2), round(rnd.gauss(5, 1), 1)) for _ in range(3000)]
+    rows += [(1e6, 4.0), (None, 7.0)]
+    df = spark.createDataFrame(rows, "a DOUBLE, b DOUBLE")
+    full = pd.DataFrame(rows, columns=["a", "b"])
+    for r in stats.exact_quantiles(df, ["a", "b"]).collect():
+        want = full[r["column_name"]].dropna().quantile(stats.PERCENTILES).tolist()
+        assert [r[n] for n in stats.PERCENTILE_NAMES] == pytest.approx(want)
+    out = {(r["col_a"], r["col_b"]): r["rho"] for r in stats.spearman_matrix(df, ["a", "b"]).collect()}
+    ranks = full.dropna().rank()
+    assert out[("a", "b")] == pytest.approx(ranks["a"].corr(ranks["b"]))
+
+
 def test_approx_quantiles_rank_error(spark):
     rnd = random.Random(7)
     vals = [rnd.gauss(0, 1) for _ in range(5000)]
