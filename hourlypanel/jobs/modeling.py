@@ -9,6 +9,7 @@ Fitted models are stored below the same folder with their ordered features and m
 from __future__ import annotations
 
 import hashlib
+import json
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from hourlypanel.jobs import inputs
 from hourlypanel.models import forecast as fc
 from hourlypanel.models import splits
 from hourlypanel.schemas import KEYS, MODEL_FEATURES, ONE_HOT_COLUMNS, SCORED_COLUMNS, TARGET
-from hourlypanel.session import checkpoint_root
+from hourlypanel.session import checkpoint_root, folder_entries
 
 FOREST_FEATURES = MODEL_FEATURES + ONE_HOT_COLUMNS
 NAIVE_FORECASTS = {"lag_1h": "lag_1h_bikes", "roll3h": "roll3h_bikes_mean", "current": "bikes_available_mean"}
@@ -88,22 +89,25 @@ def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- ridge
 
 def _ridge(spark: SparkSession, data_dir: str):
+    """The split rows and the scored test rows; the model is fitted once for the same landed tables."""
     rows = _split_rows(spark, data_dir, "quantile")
     train, test = rows.where(F.col("side") == "train"), rows.where(F.col("side") == "test")
-    medians = fc.training_medians(train, MODEL_FEATURES)
-    model = fc.fit_ridge(fc.fill_features(train, medians, MODEL_FEATURES), MODEL_FEATURES)
-    scored = fc.with_abs_error(fc.predict(model, test, MODEL_FEATURES, medians))
-    return rows, model, medians, scored
+    path = model_path(spark, data_dir, "ridge", {"alpha": fc.RIDGE_ALPHA})
+    if not fc.model_exists(spark, path):
+        medians = fc.training_medians(train, MODEL_FEATURES)
+        fc.save_model(fc.fit_ridge(fc.fill_features(train, medians, MODEL_FEATURES), MODEL_FEATURES), path, MODEL_FEATURES, medians)
+    model, features, medians = fc.load_model(spark, path)
+    return rows, fc.with_abs_error(fc.predict(model, test, features, medians))
 
 
 def train_ridge_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge predictions for every test row of the time-quantile split."""
-    _, _, _, scored = _ridge(spark, data_dir)
+    _, scored = _ridge(spark, data_dir)
     return scored.select(*KEYS, TARGET, fc.PREDICTION, "abs_error")
 
 
 def ridge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows, _, _, scored = _ridge(spark, data_dir)
+    rows, scored = _ridge(spark, data_dir)
     sides = rows.agg(F.count_if(F.col("side") == "train").cast("bigint").alias("n_train"),
                      F.count_if(F.col("side") == "test").cast("bigint").alias("n_test"),
                      F.max("cut").alias("cut"))
@@ -115,7 +119,7 @@ def ridge_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ridge model next to the naive forecasts on the same test rows."""
-    rows, _, _, scored = _ridge(spark, data_dir)
+    rows, scored = _ridge(spark, data_dir)
     forecasts = {"ridge": fc.PREDICTION, **{f"naive_{k}": v for k, v in NAIVE_FORECASTS.items()}}
     out = fc.errors_by_forecast(scored, forecasts, name_col="model")
     cut = rows.agg(F.max("cut")).scalar()
@@ -123,12 +127,12 @@ def model_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, scored = _ridge(spark, data_dir)
+    _, scored = _ridge(spark, data_dir)
     return fc.segment_errors(scored, SEGMENTS)
 
 
 def error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, _, _, scored = _ridge(spark, data_dir)
+    _, scored = _ridge(spark, data_dir)
     return scored.groupBy("hour").agg(F.count(F.lit(1)).cast("bigint").alias("n_rows"),
                                       F.avg("abs_error").alias("mae"))
 
@@ -148,9 +152,14 @@ def _metrics_row(spark: SparkSession, name: str, rows: DataFrame, scored: DataFr
     return sides.select(*cols, err.select("mae").scalar().alias("mae"), err.select("rmse").scalar().alias("rmse"))
 
 
-def model_path(spark: SparkSession, data_dir: str, name: str) -> str:
-    """Where a model trained on a data folder is stored, below the shared checkpoint folder."""
-    digest = hashlib.sha1(data_dir.rstrip("/").encode("utf-8")).hexdigest()[:12]
+def model_path(spark: SparkSession, data_dir: str, name: str, params: dict) -> str:
+    """Where models of the landed tables as they are now are stored, below the shared checkpoint folder.
+
+    The folder depends on the tables' names, sizes and times of change and on the learner's parameters, so
+    a model never scores tables that changed after it was trained.
+    """
+    state = json.dumps([data_dir.rstrip("/"), folder_entries(spark, data_dir), params], sort_keys=True)
+    digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/models/{name}-{digest}"
 
 
@@ -160,7 +169,7 @@ def _train_trees(spark: SparkSession, data_dir: str, name: str, split: str, feat
     medians = fc.training_medians(train, features)
     filled = fc.fill_features(train, medians, features)
     model = fc.fit_boosted(filled, features, params) if kind == "boosted" else fc.fit_forest(filled, features, params)
-    fc.save_model(model, model_path(spark, data_dir, name), features, medians)
+    fc.save_model(model, model_path(spark, data_dir, name, params), features, medians)
     scored = fc.with_abs_error(fc.predict(model, test, features, medians))
     return rows, model, scored
 
@@ -182,7 +191,7 @@ def train_forest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
-    path = model_path(spark, data_dir, "forest")
+    path = model_path(spark, data_dir, "forest", fc.FOREST)
     if not fc.model_exists(spark, path):
         train_forest_forecast(spark, data_dir)
     model, features, _ = fc.load_model(spark, path)
@@ -193,7 +202,7 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -
 
 def score_last_90_days(spark: SparkSession, data_dir: str, days: int = SCORING_DAYS) -> DataFrame:
     """Feature rows of the last ``days`` days of the table scored with the saved boosted model."""
-    path = model_path(spark, data_dir, "boosted")
+    path = model_path(spark, data_dir, "boosted", fc.BOOSTED_FULL)
     if not fc.model_exists(spark, path):
         train_boosted_forecast(spark, data_dir)
     model, features, medians = fc.load_model(spark, path)

@@ -8,6 +8,8 @@ and the label's spread used to express the ridge penalty.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegression, LinearRegressionModel,
@@ -15,7 +17,9 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourlypanel.operators.stats import exact_quantiles
 from hourlypanel.schemas import MODEL_FEATURES, ONE_HOT_COLUMNS, SCOPE_LEVELS, TARGET
+from hourlypanel.session import folder_entries
 
 PREDICTION = "y_pred"
 
@@ -31,12 +35,7 @@ RIDGE_ALPHA = 1.0
 
 def median_table(train: DataFrame, features=MODEL_FEATURES) -> DataFrame:
     """Per feature over the training rows: non-null count and median (mean of the middle two)."""
-    wide = train.agg(*[F.count(f).alias(f"n{i}") for i, f in enumerate(features)],
-                     *[F.median(F.col(f).cast("double")).alias(f"m{i}") for i, f in enumerate(features)])
-    rows = {f: F.struct(F.col(f"n{i}").cast("bigint").alias("n_values"), F.col(f"m{i}").alias("median"))
-            for i, f in enumerate(features)}
-    items = [F.struct(F.lit(f).alias("feature"), s.alias("v")) for f, s in rows.items()]
-    return wide.select(F.explode(F.array(*items)).alias("kv")).select("kv.feature", "kv.v.*")
+    return exact_quantiles(train, features, [0.5], ["median"], name_col="feature")
 
 
 def training_medians(train: DataFrame, features=MODEL_FEATURES) -> dict:
@@ -173,25 +172,35 @@ def feature_importance(model, features, k: int = 20, spark: SparkSession | None
 # ---------------------------------------------------------------- storage
 
 def save_model(model, path: str, features, medians: dict | None = None) -> None:
-    """The fitted model and, beside it, its ordered feature names and medians as JSON."""
-    model.write().overwrite().save(f"{path}/model")
+    """Add a fitted model to the folder ``path``, its ordered feature names and medians beside it as JSON.
+
+    Each save has a folder of its own, and it counts once the description, written last, is complete.
+    """
+    own = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    model.write().save(f"{own}/model")
     spark = SparkSession.getActiveSession()
     meta = json.dumps({"features": list(features), "medians": medians or {}, "kind": type(model).__name__})
-    spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+    spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.text(f"{own}/meta")
+
+
+def _newest(spark: SparkSession, path: str) -> str | None:
+    for name, _, _ in reversed(folder_entries(spark, path)):
+        if any(n == "_SUCCESS" for n, _, _ in folder_entries(spark, f"{path}/{name}/meta")):
+            return f"{path}/{name}"
+    return None
 
 
 def load_model(spark: SparkSession, path: str):
-    """The model saved by ``save_model`` with its feature list and medians."""
-    meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+    """The newest model saved in ``path`` with its feature list and medians."""
+    own = _newest(spark, path)
+    if own is None:
+        raise FileNotFoundError(f"no saved model in {path}")
+    meta = json.loads(spark.read.text(f"{own}/meta").first()[0])
     kinds = {"GBTRegressionModel": GBTRegressionModel, "RandomForestRegressionModel": RandomForestRegressionModel,
              "LinearRegressionModel": LinearRegressionModel}
-    model = kinds[meta["kind"]].load(f"{path}/model")
+    model = kinds[meta["kind"]].load(f"{own}/model")
     return model, meta["features"], meta["medians"]
 
 
 def model_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(f"{path}/meta/_SUCCESS")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(p))
-
+    return _newest(spark, path) is not None

@@ -7,6 +7,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hourlypanel.jobs import inputs, modeling, reports
+from hourlypanel.models import forecast as fc
+from hourlypanel.models import splits
+from hourlypanel.schemas import MODEL_FEATURES
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +35,52 @@ def test_ridge_reports_agree(spark, small):
     assert all(r["n"] == metrics["n_test"] for r in seg)
 
 
+def test_ridge_is_saved_and_predicts_the_same(spark, small):
+    first = {(r["station_id"], r["time_hour"]): r["y_pred"] for r in modeling.train_ridge_forecast(spark, small).collect()}
+    path = modeling.model_path(spark, small, "ridge", {"alpha": fc.RIDGE_ALPHA})
+    model, features, medians = fc.load_model(spark, path)
+    assert features == MODEL_FEATURES and set(medians) == set(MODEL_FEATURES)
+    test = splits.split_by_time(inputs.features(spark, small), 0.8, "quantile", keep=inputs.features(spark, small).columns)
+    again = fc.predict(model, test.where("side = 'test'"), features, medians)
+    assert {(r["station_id"], r["time_hour"]): r["y_pred"] for r in again.collect()} == pytest.approx(first)
+
+
+def test_models_belong_to_the_tables_they_were_trained_on(spark, tmp_path):
+    (tmp_path / "a.parquet").write_bytes(b"1")
+    before = modeling.model_path(spark, str(tmp_path), "ridge", {})
+    assert modeling.model_path(spark, str(tmp_path), "ridge", {}) == before
+    (tmp_path / "b.parquet").write_bytes(b"22")
+    assert modeling.model_path(spark, str(tmp_path), "ridge", {}) != before
+
+
+def test_tree_models_and_scoring(spark, small, monkeypatch):
+    """All tree reports with few trees: sizes, errors below the previous-hour forecast, reuse of the saved model."""
+    monkeypatch.setattr(fc, "BOOSTED_FULL", {**fc.BOOSTED_FULL, "maxIter": 20, "stepSize": 0.3})
+    monkeypatch.setattr(fc, "BOOSTED_SAMPLE", {**fc.BOOSTED_SAMPLE, "maxIter": 2})
+    monkeypatch.setattr(fc, "FOREST", {**fc.FOREST, "numTrees": 3, "maxDepth": 5})
+    n = inputs.features(spark, small).count()
+    boosted = modeling.train_boosted_forecast(spark, small).collect()[0]
+    assert boosted["n_train"] + boosted["n_test"] == n and boosted["rmse"] >= boosted["mae"] > 0
+    naive = {r["forecast"]: r["mae"] for r in modeling.naive_baseline_errors(spark, small).collect()}
+    assert boosted["mae"] < naive["lag_1h"]
+    sample = modeling.train_boosted_sample_preset(spark, small).collect()[0]
+    assert sample["n_train"] + sample["n_test"] == n and sample["cut"] is not None
+    forest = modeling.train_forest_forecast(spark, small).collect()[0]
+    assert 0 < forest["n_train"] + forest["n_test"] <= n and forest["n_features"] == len(modeling.FOREST_FEATURES)
+    importance = modeling.forest_feature_importance(spark, small, k=5).collect()
+    assert [r["rank"] for r in importance] == [1, 2, 3, 4, 5]
+    assert all(a["importance"] >= b["importance"] for a, b in zip(importance, importance[1:]))
+
+    monkeypatch.setattr(modeling, "train_boosted_forecast", None)  # scoring must use the saved model
+    scored = modeling.score_last_90_days(spark, small).toPandas()
+    assert len(scored) and (scored["time_hour"].max() - scored["time_hour"].min()).days <= 90
+    enriched = modeling.enrich_predictions(spark, small)
+    assert enriched.count() == len(scored) and {"date", "is_rain", "is_heavy_rain_bi", "is_windy_bi"} <= set(enriched.columns)
+    stations = modeling.error_by_station(spark, small).toPandas().set_index("station_id")
+    assert stations["n_rows"].sum() == len(scored)
+    assert stations["mae"].to_dict() == pytest.approx(scored.groupby("station_id")["abs_error"].mean().to_dict(), nan_ok=True)
+
+
 def test_random_sample_size_and_rows(spark, small):
     gold = inputs.gold(spark, small)
     n = gold.count()
