@@ -4,15 +4,17 @@ calendar files and live-feed snapshots. Each takes a session and the folder of l
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hourlypanel.jobs import inputs
 from hourlypanel.operators import rollup
-from hourlypanel.schemas import PARTS
-from hourlypanel.session import table_path, use_utc
+from hourlypanel.operators.windows import zero_episodes
+from hourlypanel.schemas import PARTS, SILVER
+from hourlypanel.session import folder_entries, table_path, use_utc
 from hourlypanel.sources import calendar as cal
 from hourlypanel.sources import feed
-from hourlypanel.sources.parts import conform, read_status_reports
-from hourlypanel.sources.weather import flatten_readings, readings_summary
+from hourlypanel.sources.parts import conform, read_parts_files, read_status_reports
+from hourlypanel.sources.weather import flatten_readings, readings_summary, readings_to_hours
 
 
 def raw_status_to_hourly_silver(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,6 +37,19 @@ def status_hourly_rollup_all_files(spark: SparkSession, data_dir: str) -> DataFr
     return rollup.hourly_rollup_distinct_polls(read_status_reports(spark, data_dir))
 
 
+def empty_full_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each station stood empty (no bikes) or full (no docks), from first to last such report."""
+    use_utc(spark)
+    return zero_episodes(read_status_reports(spark, data_dir), {"empty": "bikes_available", "full": "docks_available"})
+
+
+def part_files_in_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The monthly part files of a folder as one table, each row with its position in its file."""
+    use_utc(spark)
+    paths = [f"{folder.rstrip('/')}/{name}" for name, _, _ in folder_entries(spark, folder) if not name.startswith(("_", "."))]
+    return read_parts_files(spark, paths).select("part_month", F.col("row_no").alias("position"), *SILVER.fieldNames())
+
+
 def conform_parts_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed hourly parts in the declared silver schema, repeats included."""
     use_utc(spark)
@@ -57,6 +72,12 @@ def readings_source_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_summary(readings_to_long_table(spark, data_dir))
 
 
+def readings_to_hourly_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weather network's half-hourly readings as hourly weather per network station."""
+    use_utc(spark)
+    return readings_to_hours(spark.read.parquet(table_path(data_dir, "readings_payloads")))
+
+
 def calendar_files_to_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct dated events of the landed calendar files, by date, name and language."""
     return cal.distinct_events(inputs.calendar_events(spark, data_dir)).select("date", "name", "lang", "source_file")
@@ -102,6 +123,12 @@ def feed_station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.station_directory(_snapshots(spark, data_dir))
 
 
+def station_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every change of a station's name, address or capacity over the archived information snapshots."""
+    use_utc(spark)
+    return feed.directory_history(spark.read.parquet(table_path(data_dir, "info_archive")))
+
+
 def search_station_names(spark: SparkSession, data_dir: str, col_part: str = "name",
                          needle: str = "olivera", n: int = 50) -> DataFrame:
     """Distinct station-directory values containing a search text, ignoring case."""

@@ -137,3 +137,63 @@ SELECT station_id, snapshot_ts, source, last_reported, bikes_available, docks_av
 FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY last_reported IS NOT NULL DESC,
                                    last_reported DESC, snapshot_ts DESC, source DESC) AS rn
       FROM ({FEED_STATUS_ROWS})) WHERE rn = 1"""
+
+READINGS_TO_HOURLY_WEATHER = """WITH readings AS (
+  SELECT codi_estacio, codi, fetched_at, try_strptime(r.data, '%Y-%m-%dT%H:%MZ') AS data, r.valor AS valor FROM (
+    SELECT codi_estacio, fetched_at, v.codi AS codi, unnest(v.lectures) AS r FROM (
+      SELECT codi_estacio, fetched_at, unnest(variables) AS v FROM readings_payloads
+      WHERE codi_estacio IN ('Q1', 'Q3', 'Q7', 'R2')))
+  WHERE codi IN (30, 32, 33, 34, 35) AND r.estat = 'V' AND r.valor IS NOT NULL
+),
+used AS (
+  SELECT * FROM readings WHERE data IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY codi_estacio, codi, data ORDER BY fetched_at DESC, valor DESC) = 1
+)
+SELECT codi_estacio, timezone('Europe/Madrid', timezone('UTC', date_trunc('hour', data))) AS time_hour,
+       avg(valor) FILTER (codi = 32) AS temperature, avg(valor) FILTER (codi = 33) AS humidity,
+       sum(valor) FILTER (codi = 34) AS precipitation, avg(valor) FILTER (codi = 30) AS wind_speed,
+       avg(valor) FILTER (codi = 35) AS pressure, count(*) AS n_readings
+FROM used GROUP BY ALL"""
+
+EMPTY_FULL_EPISODES = """WITH states AS (
+  SELECT station_id, last_reported, source_file, line_no, 'empty' AS kind, bikes_available AS x FROM status_reports
+  UNION ALL
+  SELECT station_id, last_reported, source_file, line_no, 'full' AS kind, docks_available AS x FROM status_reports
+),
+polls AS (
+  SELECT * FROM states WHERE last_reported > 0 AND x >= 0 AND NOT isnan(x)
+  QUALIFY row_number() OVER (PARTITION BY station_id, kind, last_reported ORDER BY source_file, line_no) = 1
+),
+placed AS (
+  SELECT *, lead(last_reported) OVER w AS following,
+         row_number() OVER w - row_number() OVER (PARTITION BY station_id, kind, x = 0 ORDER BY last_reported) AS island
+  FROM polls WINDOW w AS (PARTITION BY station_id, kind ORDER BY last_reported)
+)
+SELECT station_id, kind, make_timestamp(min(last_reported) * 1000000) AS first_report,
+       make_timestamp(max(last_reported) * 1000000) AS last_report,
+       make_timestamp(arg_max(coalesce(following, -1), last_reported) * 1000000) AS ended_at, count(*) AS n_reports
+FROM placed WHERE x = 0 GROUP BY station_id, kind, island"""
+EMPTY_FULL_EPISODES = f"SELECT * REPLACE (CASE WHEN ended_at > last_report THEN ended_at END AS ended_at) FROM ({EMPTY_FULL_EPISODES})"
+
+STATION_DIRECTORY_HISTORY = f"""WITH {_CATALOG_CTE.replace("FROM feed_snapshots", "FROM info_archive")},
+listed AS (
+  SELECT file_name, snapshot_ts, generate_subscripts(stations, 1) AS pos, unnest(stations) AS e FROM (
+    SELECT file_name, snapshot_ts, from_json(json_extract(payload, '$.data.stations'), '["JSON"]') AS stations
+    FROM catalog WHERE kind = 'station_information' AND snapshot_ts IS NOT NULL AND {_HAS_STATIONS})
+),
+entries AS (
+  SELECT TRY_CAST(e->>'station_id' AS BIGINT) AS station_id, snapshot_ts, e->>'name' AS name, e->>'address' AS address,
+         TRY_CAST(e->>'capacity' AS BIGINT) AS capacity FROM listed WHERE TRY_CAST(e->>'station_id' AS BIGINT) IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_id, snapshot_ts ORDER BY file_name DESC, pos DESC) = 1
+),
+changes AS (
+  SELECT *, CASE WHEN row_number() OVER w > 1 AND lag(name) OVER w IS NOT DISTINCT FROM name
+                  AND lag(address) OVER w IS NOT DISTINCT FROM address
+                  AND lag(capacity) OVER w IS NOT DISTINCT FROM capacity THEN 0 ELSE 1 END AS changed
+  FROM entries WINDOW w AS (PARTITION BY station_id ORDER BY snapshot_ts)
+),
+versions AS (SELECT *, sum(changed) OVER (PARTITION BY station_id ORDER BY snapshot_ts)::INT AS version FROM changes)
+SELECT station_id, version, any_value(name) AS name, any_value(address) AS address, any_value(capacity) AS capacity,
+       min(snapshot_ts) AS valid_from, lead(min(snapshot_ts)) OVER (PARTITION BY station_id ORDER BY version) AS valid_to,
+       count(*) AS n_snapshots
+FROM versions GROUP BY station_id, version"""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from hourlypanel.jobs import inputs
 from hourlypanel.models import forecast as fc
 from hourlypanel.models import splits
+from hourlypanel.plans.gold import build_feature_table
 from hourlypanel.schemas import KEYS, MODEL_FEATURES, ONE_HOT_COLUMNS, SCORED_COLUMNS, TARGET
 from hourlypanel.session import checkpoint_root, folder_entries
 
@@ -88,6 +89,12 @@ def naive_baseline_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- ridge
 
+def _fit_ridge(train: DataFrame, medians: dict):
+    filled = fc.fill_features(train, medians, MODEL_FEATURES)
+    scaling = fc.feature_scaling(filled, MODEL_FEATURES)
+    return fc.fit_ridge(filled, MODEL_FEATURES, scaling=scaling), scaling
+
+
 def _ridge(spark: SparkSession, data_dir: str):
     """The split rows and the scored test rows; the model is fitted once for the same landed tables."""
     rows = _split_rows(spark, data_dir, "quantile")
@@ -95,7 +102,8 @@ def _ridge(spark: SparkSession, data_dir: str):
     path = model_path(spark, data_dir, "ridge", {"alpha": fc.RIDGE_ALPHA})
     if not fc.model_exists(spark, path):
         medians = fc.training_medians(train, MODEL_FEATURES)
-        fc.save_model(fc.fit_ridge(fc.fill_features(train, medians, MODEL_FEATURES), MODEL_FEATURES), path, MODEL_FEATURES, medians)
+        model, scaling = _fit_ridge(train, medians)
+        fc.save_model(model, path, MODEL_FEATURES, medians, scaling)
     model, features, medians = fc.load_model(spark, path)
     return rows, fc.with_abs_error(fc.predict(model, test, features, medians))
 
@@ -137,6 +145,32 @@ def error_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
                                       F.avg("abs_error").alias("mae"))
 
 
+def ridge_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved ridge model's features with fill values, scaling and weights, read back from storage."""
+    path = model_path(spark, data_dir, "ridge", {"alpha": fc.RIDGE_ALPHA})
+    if not fc.model_exists(spark, path):
+        _ridge(spark, data_dir)
+    return fc.ridge_weights(spark, path)
+
+
+def ridge_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ridge and previous-hour errors of each year, the model trained on all years before it."""
+    checkpoint_root(spark)
+    rows = _features(spark, data_dir).withColumn("test_year", F.year("time_hour")).checkpoint()
+    sizes = {r["test_year"]: r["count"] for r in rows.groupBy("test_year").count().collect()}  # one row per year
+    years = sorted(sizes)[1:]
+    found = spark.createDataFrame([], "test_year INT, n_train BIGINT, n_test BIGINT, mae DOUBLE, rmse DOUBLE, naive_mae DOUBLE")
+    medians = fc.medians_before(rows, "test_year", years, MODEL_FEATURES) if years else {}
+    for year in years:
+        model, _ = _fit_ridge(rows.where(F.col("test_year") < year), medians[year])
+        scored = fc.predict(model, rows.where(F.col("test_year") == year), MODEL_FEATURES, medians[year])
+        error = F.col(TARGET) - F.col(fc.PREDICTION)
+        found = found.union(scored.groupBy("test_year").agg(
+            F.lit(sum(n for y, n in sizes.items() if y < year)).cast("bigint"), F.count(F.lit(1)),
+            F.avg(F.abs(error)), F.sqrt(F.avg(error * error)), F.avg(F.abs(F.col(TARGET) - F.col("lag_1h_bikes")))))
+    return found
+
+
 # ---------------------------------------------------------------- trees
 
 def _metrics_row(spark: SparkSession, name: str, rows: DataFrame, scored: DataFrame, n_features: int,
@@ -200,12 +234,25 @@ def forest_feature_importance(spark: SparkSession, data_dir: str, k: int = 20) -
 
 # ---------------------------------------------------------------- scoring and monitoring
 
-def score_last_90_days(spark: SparkSession, data_dir: str, days: int = SCORING_DAYS) -> DataFrame:
-    """Feature rows of the last ``days`` days of the table scored with the saved boosted model."""
+def _saved_boosted(spark: SparkSession, data_dir: str):
+    """The saved boosted model with its features and medians; trained first if there is none for these tables."""
     path = model_path(spark, data_dir, "boosted", fc.BOOSTED_FULL)
     if not fc.model_exists(spark, path):
         train_boosted_forecast(spark, data_dir)
-    model, features, medians = fc.load_model(spark, path)
+    return fc.load_model(spark, path)
+
+
+def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's latest hour with the saved boosted model's forecast of the hour after it."""
+    model, features, medians = _saved_boosted(spark, data_dir)
+    rows = build_feature_table(inputs.gold_plus(spark, data_dir), labelled_only=False)
+    latest = rows.groupBy("station_id").agg(F.max_by(F.struct("*"), "time_hour").alias("r")).select("r.*")
+    return fc.predict(model, latest, features, medians).select(*KEYS, "bikes_available_mean", fc.PREDICTION)
+
+
+def score_last_90_days(spark: SparkSession, data_dir: str, days: int = SCORING_DAYS) -> DataFrame:
+    """Feature rows of the last ``days`` days of the table scored with the saved boosted model."""
+    model, features, medians = _saved_boosted(spark, data_dir)
     f = _features(spark, data_dir)
     start = f.agg(F.max("time_hour")).scalar() - F.expr(f"INTERVAL {int(days)} DAYS")
     window = f.where(F.col("time_hour") >= start)
@@ -221,6 +268,19 @@ def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.join(bi, KEYS, "left")
 
 
+def model_scoring_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day of the scored window, the model's mean error against the previous-hour forecast's on the same rows.
+
+    A falling ``mae_gain`` shows that the model ages. Days on which no row has a previous hour have null errors.
+    """
+    compared = F.col("lag_1h_bikes").isNotNull()
+    daily = score_last_90_days(spark, data_dir).groupBy(F.to_date("time_hour").alias("date")).agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_if(compared).alias("n_compared"),
+        F.avg(F.when(compared, F.col("abs_error"))).alias("mae_model"),
+        F.avg(F.abs(F.col(TARGET) - F.col("lag_1h_bikes"))).alias("mae_naive"))
+    return daily.withColumn("mae_gain", F.col("mae_naive") - F.col("mae_model"))
+
+
 def error_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
     return score_last_90_days(spark, data_dir).groupBy("station_id").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"), F.avg("abs_error").alias("mae"),

@@ -15,15 +15,16 @@ from __future__ import annotations
 import argparse
 import json
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlypanel import sinks
 from hourlypanel.jobs import ingest, inputs, modeling, reports
-from hourlypanel.operators import sampling
+from hourlypanel.operators import rollup, sampling
 from hourlypanel.plans import gold as layers
-from hourlypanel.schemas import KEYS, TARGET
+from hourlypanel.schemas import KEYS, PARTS, TARGET
 from hourlypanel.session import build_session, checkpoint_root, use_utc
+from hourlypanel.sources.parts import read_status_csv
 
 
 def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True) -> dict:
@@ -75,6 +76,26 @@ def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True)
     return summary
 
 
+def exports_to_dashboard(spark: SparkSession, exports: str, data_dir: str, out: str) -> DataFrame:
+    """The dashboard table built from a folder of monthly CSV exports, every layer written below ``out``.
+
+    The hourly table of the exports takes the place of the landed monthly parts; weather and calendar files come
+    from ``data_dir``. Exports without report times are skipped, as the manifest ``out/manifest`` records.
+    """
+    use_utc(spark)
+    exported = read_status_csv(spark, exports)
+    sinks.write_table(rollup.file_manifest(exported), f"{out}/manifest")
+    sinks.write_partitioned(rollup.hourly_rollup(exported), f"{out}/hourly", "part_month")
+    hourly = spark.read.schema(PARTS).parquet(f"{out}/hourly")
+    gold = layers.finalize_gold(hourly, inputs.weather(spark, data_dir), inputs.holiday_dates(spark, data_dir))
+    sinks.write_table(gold, f"{out}/gold")
+    gold_plus = layers.gold_plus_holidays(spark.read.parquet(f"{out}/gold"), inputs.holiday_dimension(spark))
+    sinks.write_table(layers.build_bi_table(gold_plus), f"{out}/dashboard")
+    dashboard = spark.read.parquet(f"{out}/dashboard")
+    sinks.assert_unique(dashboard, KEYS, "dashboard")
+    return dashboard
+
+
 def main() -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--data", required=True, help="folder of landed tables")

@@ -17,7 +17,7 @@ from pyspark.ml.regression import (GBTRegressionModel, GBTRegressor, LinearRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlypanel.operators.stats import exact_quantiles
+from hourlypanel.operators.stats import exact_quantiles, grouped_quantiles
 from hourlypanel.schemas import MODEL_FEATURES, ONE_HOT_COLUMNS, SCOPE_LEVELS, TARGET
 from hourlypanel.session import folder_entries
 
@@ -82,6 +82,28 @@ def one_hot(df: DataFrame, col: str = "holiday_scope_final", levels=SCOPE_LEVELS
     return df
 
 
+def medians_before(rows: DataFrame, year_col: str, years: list, features=MODEL_FEATURES) -> dict:
+    """For each of ``years``, the medians of the features over all rows of earlier years."""
+    later = F.explode(F.filter(F.array(*[F.lit(y) for y in years]), lambda y: y > F.col(year_col))).alias("before")
+    each = F.explode(F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("double").alias("x")) for f in features]))
+    long = rows.select(later, *features).select("before", each.alias("v")).select("before", "v.*")
+    found = {y: dict.fromkeys(features) for y in years}
+    for r in grouped_quantiles(long, ["before", "feature"], "x", [0.5], ["median"]).collect():  # one row per year and feature
+        found[r["before"]][r["feature"]] = r["median"]
+    return found
+
+
+def feature_scaling(filled: DataFrame, features=MODEL_FEATURES) -> dict:
+    """Mean and population deviation of each filled feature; a constant has a deviation of exactly 0."""
+    aggs = []
+    for f in features:
+        x = F.col(f"_f_{f}")
+        std = F.when(F.max(x) > F.min(x), F.stddev_pop(x)).otherwise(F.lit(0.0))
+        aggs.append(F.struct(F.avg(x).alias("mean"), std.alias("std")).alias(f))
+    row = filled.agg(*aggs).first()
+    return {f: row[f].asDict() for f in features}
+
+
 # ---------------------------------------------------------------- fitting
 
 def ridge_reg_param(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = TARGET) -> float:
@@ -97,7 +119,15 @@ def ridge_reg_param(train: DataFrame, alpha: float = RIDGE_ALPHA, label: str = T
     return float(alpha * sd / n) if n else 0.0
 
 
-def fit_ridge(train: DataFrame, features, alpha: float = RIDGE_ALPHA, label: str = TARGET) -> LinearRegressionModel:
+def fit_ridge(train: DataFrame, features, alpha: float = RIDGE_ALPHA, label: str = TARGET,
+              scaling: dict | None = None) -> LinearRegressionModel:
+    """Ridge regression on standardised features.
+
+    With ``scaling`` (``feature_scaling`` of the same rows), features that are constant there are fitted as
+    zeros, so that rounding in their variance can't give them a weight.
+    """
+    constant = [f for f, s in (scaling or {}).items() if s["std"] == 0]
+    train = train.withColumns({f"_f_{f}": F.lit(0.0) for f in constant}) if constant else train
     lr = LinearRegression(featuresCol="features", labelCol=label, predictionCol=PREDICTION, solver="normal",
                           regParam=ridge_reg_param(train, alpha, label), elasticNetParam=0.0,
                           standardization=True, fitIntercept=True)
@@ -171,15 +201,16 @@ def feature_importance(model, features, k: int = 20, spark: SparkSession | None
 
 # ---------------------------------------------------------------- storage
 
-def save_model(model, path: str, features, medians: dict | None = None) -> None:
-    """Add a fitted model to the folder ``path``, its ordered feature names and medians beside it as JSON.
+def save_model(model, path: str, features, medians: dict | None = None, scaling: dict | None = None) -> None:
+    """Add a fitted model to the folder ``path``, its ordered feature names, medians and scaling beside it as JSON.
 
     Each save has a folder of its own, and it counts once the description, written last, is complete.
     """
     own = f"{path}/{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
     model.write().save(f"{own}/model")
     spark = SparkSession.getActiveSession()
-    meta = json.dumps({"features": list(features), "medians": medians or {}, "kind": type(model).__name__})
+    meta = json.dumps({"features": list(features), "medians": medians or {}, "scaling": scaling or {},
+                       "kind": type(model).__name__})
     spark.createDataFrame([(meta,)], "meta STRING").coalesce(1).write.text(f"{own}/meta")
 
 
@@ -190,17 +221,39 @@ def _newest(spark: SparkSession, path: str) -> str | None:
     return None
 
 
-def load_model(spark: SparkSession, path: str):
-    """The newest model saved in ``path`` with its feature list and medians."""
+def _newest_with_notes(spark: SparkSession, path: str) -> tuple[str, dict]:
     own = _newest(spark, path)
     if own is None:
         raise FileNotFoundError(f"no saved model in {path}")
-    meta = json.loads(spark.read.text(f"{own}/meta").first()[0])
+    return own, json.loads(spark.read.text(f"{own}/meta").first()[0])
+
+
+def load_model(spark: SparkSession, path: str):
+    """The newest model saved in ``path`` with its feature list and medians."""
+    own, meta = _newest_with_notes(spark, path)
     kinds = {"GBTRegressionModel": GBTRegressionModel, "RandomForestRegressionModel": RandomForestRegressionModel,
              "LinearRegressionModel": LinearRegressionModel}
     model = kinds[meta["kind"]].load(f"{own}/model")
     return model, meta["features"], meta["medians"]
 
 
+def ridge_weights(spark: SparkSession, path: str) -> DataFrame:
+    """What a saved ridge model holds, one row per feature in its order.
+
+    ``coefficient`` is the weight of the standardised feature, and ``intercept`` the forecast where every
+    feature is at its mean. A feature without training values has only its coefficient, 0.
+    """
+    own, meta = _newest_with_notes(spark, path)
+    model, medians = LinearRegressionModel.load(f"{own}/model"), meta["medians"]
+    rows, intercept = [], float(model.intercept)
+    for position, (f, weight) in enumerate(zip(meta["features"], model.coefficients.toArray().tolist()), 1):
+        mean, std = meta["scaling"][f]["mean"], meta["scaling"][f]["std"]
+        intercept += weight * mean if std else 0.0
+        known = medians[f] is not None
+        rows.append((position, f, medians[f], mean if known else None, std if known else None, weight * std if std else 0.0))
+    schema = "position INT, feature STRING, fill_value DOUBLE, mean DOUBLE, std DOUBLE, coefficient DOUBLE"
+    return spark.createDataFrame(rows, schema).withColumn("intercept", F.lit(intercept))
+
+
 def model_exists(spark: SparkSession, path: str) -> bool:
     return _newest(spark, path) is not None

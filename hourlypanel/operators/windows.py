@@ -36,6 +36,43 @@ def add_target(df: DataFrame, value: str = VALUE, horizon: int = 1, name: str =
     return df.where(F.col(name).isNotNull()) if drop_missing else df
 
 
+def zero_episodes(reports: DataFrame, measures: dict, span: int = 86_400) -> DataFrame:
+    """Longest runs of successive reports of a station in which a measure is 0, one row per run.
+
+    ``measures`` maps a kind of episode to its column. Reports lacking a valid measure are left out, and of
+    reports of the same second the first by file and line counts. Runs are found inside each ``span`` of
+    seconds, then the first and last run of every span are joined across spans, so that no task holds a whole
+    station, however often it reports.
+    """
+    arrival = F.struct("source_file", "line_no")
+    first = [F.min_by(c, F.when(F.col(c) >= 0, arrival)).alias(kind) for kind, c in measures.items()]
+    polls = reports.where(F.col("last_reported") > 0).groupBy("station_id", "last_reported").agg(*first)
+    kinds = F.explode(F.array(*[F.struct(F.lit(k).alias("kind"), (F.col(k) == 0).alias("zero")) for k in measures]))
+    states = polls.select("station_id", F.col("last_reported").alias("at"), kinds.alias("k")).select(
+        "station_id", "at", "k.*", F.floor(F.col("at") / span).alias("span")).where("zero is not null")
+
+    keys = ["station_id", "kind"]
+    inside = Window.partitionBy(*keys, "span").orderBy("at")
+    turns = F.coalesce(F.col("zero") != F.lag("zero").over(inside), F.lit(True)).cast("int")
+    runs = (states.withColumn("turn", turns).withColumn("run", F.sum("turn").over(inside))
+            .groupBy(*keys, "span", "run").agg(F.first("zero").alias("zero"), F.min("at").alias("first"),
+                                               F.max("at").alias("last"), F.count(F.lit(1)).alias("n")))
+    runs = runs.withColumn("then", F.lead("first").over(Window.partitionBy(*keys, "span").orderBy("run")))
+
+    # Only runs at the edge of a span can go on in the next one; they form one group per station.
+    edge = (F.col("run") == 1) | F.col("then").isNull()
+    runs = runs.withColumn("part", F.when(~edge, F.col("span")))
+    across = Window.partitionBy(*keys, "part").orderBy("first")
+    goes_on = F.lag("then").over(across).isNull() & (F.lag("zero").over(across) == F.col("zero"))
+    joined = (runs.withColumn("new", F.when(goes_on, 0).otherwise(1))
+              .withColumn("ended", F.coalesce("then", F.lead("first").over(across)))
+              .withColumn("episode", F.sum("new").over(across)))
+    return (joined.where("zero").groupBy(*keys, "part", "episode")
+            .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.max_by("ended", "first").alias("ended"), F.sum("n").alias("n"))
+            .select(*keys, F.timestamp_seconds("first").alias("first_report"), F.timestamp_seconds("last").alias("last_report"),
+                    F.timestamp_seconds("ended").alias("ended_at"), F.col("n").alias("n_reports")))
+
+
 def outages(panel: DataFrame) -> DataFrame:
     """Gaps between a station's successive hours: station_id, last_hour, next_hour, missing_hours.
 

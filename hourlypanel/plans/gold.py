@@ -116,10 +116,10 @@ def build_bi_table(gold_plus: DataFrame, start=RANGE_START) -> DataFrame:
     return rows.select(*BI_COLUMNS)
 
 
-def build_feature_table(gold_plus: DataFrame) -> DataFrame:
-    """The 34-column next-hour modelling table; rows without a next row are dropped."""
+def build_feature_table(gold_plus: DataFrame, labelled_only: bool = True) -> DataFrame:
+    """The 34-column next-hour modelling table; rows without a target are dropped unless a forecast needs them."""
     rows = add_lags(gold_plus, offsets=((2, "lag_2h_bikes"),), rolling=None)
-    rows = add_target(rows)
+    rows = add_target(rows, drop_missing=labelled_only)
     rows = add_cyclical(rows)
     rows = (rows.withColumn("holiday_scope_final", holiday_scope_final())
                 .withColumn("holiday_any", holiday_any(SCOPE_FLAGS)))

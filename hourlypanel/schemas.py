@@ -69,10 +69,8 @@ FEATURE_COLUMNS = (KEYS + MEASURES + [WEIGHT] + CALENDAR + WEATHER + LAGS + SCOP
 
 TARGET = "y_bikes_tplus1"
 
-# The 30 numeric model inputs, in the order the models store them.
-MODEL_FEATURES = (["station_id"] + MEASURES + [WEIGHT, "hour", "dayofweek", "month", "is_weekend"]
-                  + WEATHER + LAGS + ["lag_2h_bikes"] + SCOPE_FLAGS
-                  + ["holiday_any", "sin_hour", "cos_hour", "sin_dow", "cos_dow"] + WEATHER_FLAGS)
+# The 30 numeric model inputs, in the order of the feature table, which is also the order the models store.
+MODEL_FEATURES = [c for c in FEATURE_COLUMNS if c not in ("time_hour", "date", "holiday_scope_final", TARGET)]
 
 SCOPE_LEVELS = ["city", "catalunya", "spain", "none"]
 ONE_HOT_COLUMNS = [f"scope_{level}" for level in SCOPE_LEVELS]

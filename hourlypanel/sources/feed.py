@@ -7,7 +7,7 @@ arrays are read with ``from_json`` against declared schemas, all inside the JVM.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -120,6 +120,31 @@ def station_directory(snapshots: DataFrame) -> DataFrame:
                     F.col("latest.snapshot_ts").alias("snapshot_ts"), "n_snapshots"))
 
 
+def directory_history(snapshots: DataFrame) -> DataFrame:
+    """Every version of a station's name, address and capacity over all valid information snapshots.
+
+    A version starts at a station's first entry and wherever one of the three differs from the entry before,
+    null counting as a value. Of files with the same time, the one with the greatest name counts, and of a
+    station listed twice in it the last entry. Snapshots that leave a station out change nothing.
+    """
+    kept = ["name", "address", "capacity"]
+    cat = _with_station_array(catalog(snapshots).where(F.col("kind") == "station_information"), INFO_ENTRY)
+    listed = (cat.where(F.col("reason").isNull() & F.col("snapshot_ts").isNotNull())
+                 .select("file_name", "snapshot_ts", F.posexplode("stations").alias("pos", "s"))
+                 .where(F.col("s.station_id").isNotNull()))
+    entries = (listed.groupBy(F.col("s.station_id").alias("station_id"), "snapshot_ts")
+               .agg(F.max_by(F.struct(*[F.col(f"s.{c}") for c in kept]), F.struct("file_name", "pos")).alias("s")))
+    in_time = Window.partitionBy("station_id").orderBy("snapshot_ts")
+    changed = F.lag("snapshot_ts").over(in_time).isNull() | ~F.lag("s").over(in_time).eqNullSafe(F.col("s"))
+    versions = (entries.withColumn("changed", changed.cast("int"))
+                .withColumn("version", F.sum("changed").over(in_time).cast("int"))
+                .groupBy("station_id", "version")
+                .agg(F.first("s").alias("s"), F.min("snapshot_ts").alias("valid_from"), F.count(F.lit(1)).alias("n_snapshots")))
+    following = F.lead("valid_from").over(Window.partitionBy("station_id").orderBy("version"))
+    return versions.select("station_id", "version", *[F.col(f"s.{c}").alias(c) for c in kept], "valid_from",
+                           following.alias("valid_to"), "n_snapshots")
+
+
 def latest_status(rows: DataFrame) -> DataFrame:
     """One row per station: the row with the greatest report time, then snapshot time, then source.
 

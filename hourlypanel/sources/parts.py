@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourlypanel.schemas import PARTS, STATUS_REPORTS
-from hourlypanel.session import table_path
+from hourlypanel.session import folder_entries, table_path
 
 
 def clean_value(c: Column, dtype: T.DataType) -> Column:
@@ -60,26 +60,34 @@ def union_parts(dfs, schema: T.StructType | None = None) -> DataFrame:
 
 
 def read_parts_files(spark: SparkSession, paths, schema: T.StructType = PARTS) -> DataFrame:
-    """Parts landed as separate files whose types drift: each file conformed, then unioned.
+    """Parts landed as separate Parquet files whose types drift, in one table that keeps their order of arrival.
 
-    One scan per file keeps a file with integer humidity and one with doubles apart, which a
-    single scan with a merged or forced schema would refuse. A file without ``part_month`` gets the
-    month in its name (``YYYYMM``, with or without a sign between), and one without ``row_no`` the
-    order of its rows, so the rows keep their order of arrival.
+    Files with the same types are scanned together, the others apart: a single scan would refuse a file with
+    integer counts beside one with doubles. A file without ``part_month`` gets the month in its name (``YYYYMM``,
+    with or without a sign between), and one without ``row_no`` the position of each row in the file, from 1,
+    however the file is split for reading. A part can also be a folder that Spark wrote.
     """
-    paths = sorted(paths)
-    if not paths:
+    alike: dict[str, list[str]] = {}
+    for path in sorted(paths):
+        if not _MONTH.search(path.rstrip("/").rsplit("/", 1)[-1]):
+            raise ValueError(f"no month in the name of {path}")
+        alike.setdefault(spark.read.parquet(path).schema.json(), []).append(path)
+    if not alike:
         raise FileNotFoundError("no landed parts match")
-    return union_parts([_with_arrival(spark.read.parquet(p), p) for p in paths], schema)
+    return union_parts([_with_arrival(spark.read.parquet(*same)) for same in alike.values()], schema)
 
 
-def _with_arrival(part: DataFrame, path: str) -> DataFrame:
-    if "part_month" not in part.columns:
-        month = re.search(r"(\d{4})[_-]?(\d{2})(?!\d)", path.rstrip("/").rsplit("/", 1)[-1])
-        if not month:
-            raise ValueError(f"no month in the name of {path}")
-        part = part.withColumn("part_month", F.lit("".join(month.groups())))
-    return part if "row_no" in part.columns else part.withColumn("row_no", F.monotonically_increasing_id())
+_MONTH = re.compile(r"(\d{4})[_-]?(\d{2})(?!\d)")
+
+
+def _with_arrival(part: DataFrame) -> DataFrame:
+    names = F.split(F.col("_metadata.file_path"), "/")
+    written = F.regexp_extract(F.element_at(names, -1), r"^part-(\d{5})-", 1)  # set if the part is a folder
+    name = F.element_at(names, F.when(written == "", -1).otherwise(-2))
+    month = F.concat(*[F.regexp_extract(name, _MONTH.pattern, k) for k in (1, 2)])
+    position = F.shiftleft(F.coalesce(written.try_cast("bigint"), F.lit(0)), 40) + F.col("_metadata.row_index") + 1
+    own = {"part_month": month, "row_no": position}
+    return part.select("*", *[c.alias(n) for n, c in own.items() if n not in part.columns])
 
 
 def read_hourly_parts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,18 +101,20 @@ def read_status_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_status_csv(spark: SparkSession, path: str, schema: T.StructType = STATUS_REPORTS) -> DataFrame:
-    """Monthly CSV exports read with a declared schema; ``source_file`` from the file name.
+    """A folder of monthly CSV exports read with a declared schema; ``source_file`` from the file name.
 
     Files may differ in their header: those with the same one are read together, every column as
     text, and conformed, with nulls where a column is missing (a station information export has no
     report times). ``line_no`` increases with the row's position in its file (not dense), which is
     all that ordering repeated polls needs.
     """
-    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"),
-                                         F.monotonically_increasing_id().alias("at"))
-    headers: dict[str, list[str]] = {}
-    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).collect():  # one row per file
-        headers.setdefault(row.header, []).append(row.file)
+    headers: dict[tuple, list[str]] = {}
+    for name, _, _ in folder_entries(spark, path):
+        if not name.startswith(("_", ".")):
+            file = f"{path.rstrip('/')}/{name}"
+            headers.setdefault(tuple(spark.read.option("header", True).csv(file).columns), []).append(file)
+    if not headers:
+        raise FileNotFoundError(f"no exports in {path}")
     found = []
     for files in headers.values():
         raw = spark.read.option("header", True).option("mode", "PERMISSIVE").csv(sorted(files))

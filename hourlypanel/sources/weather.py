@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hourlypanel.functions.timeparts import floor_hour_ntz
+from hourlypanel.functions.timeparts import LOCAL_TZ, floor_hour_ntz
 from hourlypanel.schemas import WEATHER
 
 # Names of the weather-network variables we keep, by variable code.
@@ -63,17 +63,19 @@ def weather_dimension(payloads: DataFrame, variables=WEATHER) -> DataFrame:
     return rows.groupBy("time_hour").agg(best).select("time_hour", *[F.col(f"w.{v}").alias(v) for v in variables])
 
 
-def flatten_readings(payloads: DataFrame, stations=READING_STATIONS, variables=READING_VARIABLES) -> DataFrame:
+def flatten_readings(payloads: DataFrame, stations=READING_STATIONS, variables=READING_VARIABLES,
+                     keep: tuple = ()) -> DataFrame:
     """Station-day responses to validated long rows with variable names.
 
     One row per reading of a listed variable in a row of a listed station, kept when its status
     is exactly ``V`` and its time and value are present. Repeated payload rows repeat readings.
+    ``keep`` names columns of the response to carry along.
     """
     names = F.create_map(*[x for code, name in variables.items() for x in (F.lit(code).cast("bigint"), F.lit(name))])
     per_var = (payloads.where(F.col("codi_estacio").isin(list(stations)))
-               .select("codi_estacio", F.explode("variables").alias("v"))
+               .select("codi_estacio", *keep, F.explode("variables").alias("v"))
                .where(F.col("v.codi").isin(list(variables.keys()))))
-    readings = per_var.select("codi_estacio", F.col("v.codi").cast("bigint").alias("codi_variable"),
+    readings = per_var.select("codi_estacio", F.col("v.codi").cast("bigint").alias("codi_variable"), *keep,
                               F.explode("v.lectures").alias("r"))
     return (readings.select(
                 "codi_estacio", "codi_variable",
@@ -81,10 +83,28 @@ def flatten_readings(payloads: DataFrame, stations=READING_STATIONS, variables=R
                 F.col("r.valor").cast("double").alias("valor"),
                 F.col("r.estat").alias("codi_estat"),
                 F.col("r.baseHoraria").alias("codi_base"),
-                F.element_at(names, F.col("codi_variable")).alias("nom_variable"))
+                F.element_at(names, F.col("codi_variable")).alias("nom_variable"), *keep)
             .where((F.col("codi_estat") == "V") & F.col("data").isNotNull() & F.col("valor").isNotNull()))
 
 
+def readings_to_hours(payloads: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Validated readings per network station and local hour: means, and the sum of the precipitation.
+
+    Of readings of the same variable and time, the one fetched last counts, then the greatest value, so
+    repeated responses change nothing. October's two hours that read 02:00 are one.
+    """
+    newest = flatten_readings(payloads, keep=("fetched_at",)).groupBy("codi_estacio", "codi_variable", "data") \
+        .agg(F.max_by("valor", F.struct("fetched_at", "valor")).alias("valor"))
+    hour = F.convert_timezone(F.lit("UTC"), F.lit(tz), F.date_trunc("hour", "data").cast("timestamp_ntz"))
+
+    def only(code: int):
+        return F.when(F.col("codi_variable") == code, F.col("valor"))
+
+    return newest.groupBy("codi_estacio", hour.alias("time_hour")).agg(
+        F.avg(only(32)).alias("temperature"), F.avg(only(33)).alias("humidity"), F.sum(only(34)).alias("precipitation"),
+        F.avg(only(30)).alias("wind_speed"), F.avg(only(35)).alias("pressure"), F.count(F.lit(1)).alias("n_readings"))
+
+
 def readings_summary(readings: DataFrame) -> DataFrame:
     """Per station and variable: readings, distinct UTC days, first and last time."""
     day = F.to_date(F.col("data"))

@@ -19,6 +19,9 @@ STATEMENTS = {
     "search_station_names": I.SEARCH_STATION_NAMES,
     "feed_status_quarantine": I.FEED_STATUS_QUARANTINE,
     "stream_latest_station_status": I.STREAM_LATEST_STATION_STATUS,
+    "readings_to_hourly_weather": I.READINGS_TO_HOURLY_WEATHER,
+    "empty_full_episodes": I.EMPTY_FULL_EPISODES,
+    "station_directory_history": I.STATION_DIRECTORY_HISTORY,
     "calendar_source_summary": P.CALENDAR_SOURCE_SUMMARY,
     "weather_payloads_to_hourly": P.WEATHER_PAYLOADS_TO_HOURLY,
     "holiday_dates_from_calendar": P.HOLIDAY_DATES_FROM_CALENDAR,

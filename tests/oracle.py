@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ["status_reports", "hourly_parts", "weather_payloads", "readings_payloads", "calendar_files",
-          "feed_snapshots"]
+          "feed_snapshots", "info_archive"]
 
 
 def data_root() -> str:

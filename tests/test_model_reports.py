@@ -3,6 +3,7 @@
 import math
 import os
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -45,6 +46,42 @@ def test_ridge_is_saved_and_predicts_the_same(spark, small):
     assert {(r["station_id"], r["time_hour"]): r["y_pred"] for r in again.collect()} == pytest.approx(first)
 
 
+def _ridge_by_hand(train, test):
+    """Medians, scaling, weights, constant and forecasts of a ridge regression with penalty 1, by linear algebra."""
+    x, y = train[MODEL_FEATURES].astype(float), train["y_bikes_tplus1"].to_numpy()
+    fill = x.median()
+    x = x.fillna(fill).fillna(0.0)
+    std = x.std(ddof=0).where(x.max() > x.min(), 0.0)
+    scale = std.where(std > 0, np.inf)
+    z = ((x - x.mean()) / scale).to_numpy()
+    weights = np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ (y - y.mean()))
+    later = (test[MODEL_FEATURES].astype(float).fillna(fill).fillna(0.0) - x.mean()) / scale
+    return fill, x.mean(), std, weights, y.mean(), later.to_numpy() @ weights + y.mean()
+
+
+def test_saved_ridge_weights_equal_linear_algebra(spark, small):
+    rows = splits.split_by_time(inputs.features(spark, small), 0.8, "quantile", keep=inputs.features(spark, small).columns).toPandas()
+    fill, mean, std, weights, constant, _ = _ridge_by_hand(rows[rows.side == "train"], rows[rows.side == "test"])
+    got = modeling.ridge_model_coefficients(spark, small).toPandas().sort_values("position")
+    assert list(got.feature) == MODEL_FEATURES and list(got.position) == list(range(1, 31))
+    for column, want in (("fill_value", fill), ("mean", mean), ("std", std), ("coefficient", weights)):
+        np.testing.assert_allclose(got[column], want, rtol=1e-6, atol=1e-7)
+    np.testing.assert_allclose(got.intercept, constant, rtol=1e-9)
+
+
+def test_yearly_backtest_equals_linear_algebra(spark, small):
+    rows = inputs.features(spark, small).toPandas()
+    year = rows["time_hour"].dt.year
+    got = {r.test_year: r for r in modeling.ridge_yearly_backtest(spark, small).collect()}
+    assert sorted(got) == sorted(year.unique())[1:]
+    for y, r in got.items():
+        train, test = rows[year < y], rows[year == y]
+        error = test["y_bikes_tplus1"] - _ridge_by_hand(train, test)[-1]
+        naive = (test["y_bikes_tplus1"] - test["lag_1h_bikes"]).abs().mean()
+        assert (r.n_train, r.n_test) == (len(train), len(test))
+        assert (r.mae, r.rmse, r.naive_mae) == pytest.approx((error.abs().mean(), (error ** 2).mean() ** 0.5, naive), rel=1e-6)
+
+
 def test_models_belong_to_the_tables_they_were_trained_on(spark, tmp_path):
     (tmp_path / "a.parquet").write_bytes(b"1")
     before = modeling.model_path(spark, str(tmp_path), "ridge", {})
@@ -74,6 +111,16 @@ def test_tree_models_and_scoring(spark, small, monkeypatch):
     monkeypatch.setattr(modeling, "train_boosted_forecast", None)  # scoring must use the saved model
     scored = modeling.score_last_90_days(spark, small).toPandas()
     assert len(scored) and (scored["time_hour"].max() - scored["time_hour"].min()).days <= 90
+    drift = modeling.model_scoring_drift(spark, small).toPandas()
+    assert drift["n_rows"].sum() == len(scored) and drift["date"].is_unique
+    compared = scored[scored["lag_1h_bikes"].notna()]
+    assert drift["n_compared"].sum() == len(compared)
+    assert (drift["mae_gain"] * drift["n_compared"]).sum() == pytest.approx(
+        ((compared["y_bikes_tplus1"] - compared["lag_1h_bikes"]).abs() - compared["abs_error"]).sum())
+    coming = modeling.forecast_next_hour(spark, small).toPandas().set_index("station_id")
+    panel = inputs.gold_plus(spark, small).toPandas()
+    assert coming["time_hour"].to_dict() == panel.groupby("station_id")["time_hour"].max().to_dict()
+    assert coming["y_pred"].notna().all()
     enriched = modeling.enrich_predictions(spark, small)
     assert enriched.count() == len(scored) and {"date", "is_rain", "is_heavy_rain_bi", "is_windy_bi"} <= set(enriched.columns)
     stations = modeling.error_by_station(spark, small).toPandas().set_index("station_id")
