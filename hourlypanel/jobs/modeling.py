@@ -192,7 +192,7 @@ def model_path(spark: SparkSession, data_dir: str, name: str, params: dict) -> s
     The folder depends on the tables' names, sizes and times of change and on the learner's parameters, so
     a model never scores tables that changed after it was trained.
     """
-    state = json.dumps([data_dir.rstrip("/"), folder_entries(spark, data_dir), params], sort_keys=True)
+    state = json.dumps([fc.STORED_FORM, data_dir.rstrip("/"), folder_entries(spark, data_dir), params], sort_keys=True)
     digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
     return f"{checkpoint_root(spark)}/models/{name}-{digest}"
 

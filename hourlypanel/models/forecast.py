@@ -30,6 +30,9 @@ BOOSTED_SAMPLE = {**BOOSTED_FULL, "maxIter": 300}
 FOREST = {"numTrees": 200, "maxDepth": 20, "featureSubsetStrategy": "all", "bootstrap": True, "seed": 42}
 RIDGE_ALPHA = 1.0
 
+# The form of saved models. Raise it when they hold something new, so that those in an older form are trained again.
+STORED_FORM = 2
+
 
 # ---------------------------------------------------------------- features
 
