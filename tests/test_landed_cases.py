@@ -6,9 +6,9 @@ import tempfile
 from pyspark.sql import functions as F
 
 import oracle
-from hourlypanel.jobs import inputs, panel
+from hourlypanel.jobs import inputs, panel, pipeline
 from hourlypanel.operators import stats
-from hourlypanel.operators.windows import outages
+from hourlypanel.operators.windows import outages, zero_episodes
 from hourlypanel.plans import gold as layers
 from hourlypanel.plans import incremental
 from hourlypanel.sources import feed, parts, weather
@@ -80,3 +80,28 @@ def test_holiday_calendar_covers_the_years_of_the_parts(spark, data_root):
     rows = panel.holiday_dimension(spark, f"{data_root}/sf0.001").collect()
     names = {str(r.date): (r.scope, r.name) for r in rows}
     assert len(rows) == 112 and names["2024-04-01"] == ("catalunya", "Lunes de Pascua") and names["2024-05-20"][0] == "city"
+
+
+def test_exports_become_the_dashboard_table(spark, data_root, tmp_path):
+    """Two reports lie in one hour but in different exports; the export without report times is skipped."""
+    exports, out = tmp_path / "exports", tmp_path / "out"
+    exports.mkdir()
+    (exports / "estat_2021_01.csv").write_text("station_id,last_reported,bikes_available\n5,1612130400,4\n5,1612130460,6\n")
+    (exports / "estat_2021_02.csv").write_text("bikes_available,station_id,docks_available,last_reported\n8,5,1,1612130520\n2,5,,1612134000\n")
+    (exports / "info_2021_02.csv").write_text("name,station_id\nPlaza,7\n")
+    got = pipeline.exports_to_dashboard(spark, str(exports), f"{data_root}/sf0.001", str(out)).orderBy("time_hour").collect()
+    assert [(r.station_id, r.time_hour, r.bikes_available_mean, r.docks_available_mean, r.obs_count, r.lag_1h_bikes) for r in got] == [
+        (5, dt.datetime(2021, 1, 31, 23), 6.0, 1.0, 3, None), (5, dt.datetime(2021, 2, 1, 0), 2.0, None, 1, 6.0)]
+    manifest = {r.source_file: r.status for r in spark.read.parquet(f"{out}/manifest").collect()}
+    assert manifest == {"estat_2021_01.csv": "ok", "estat_2021_02.csv": "ok", "info_2021_02.csv": "skipped_schema"}
+
+
+def test_episodes_go_on_over_days_and_exports(spark):
+    day = 86_400
+    reports = [(1, 10, 0.0, "a"), (1, day - 5, 0.0, "a"), (1, day + 5, 0.0, "b"), (1, day + 9, 3.0, "b"), (1, day + 9, 0.0, "c"),
+               (1, 3 * day, 0.0, "b"), (1, 3 * day + 1, -1.0, "b"), (1, 5 * day, 0.0, "b"), (2, 0, 0.0, "a"), (2, 7, 1.0, "a")]
+    df = spark.createDataFrame([(*r, k) for k, r in enumerate(reports)],
+                               "station_id long, last_reported long, bikes double, source_file string, line_no long")
+    seconds = [F.unix_timestamp(c).alias(c) for c in ("first_report", "last_report", "ended_at")]
+    got = zero_episodes(df, {"empty": "bikes"}).select("station_id", *seconds, "n_reports").orderBy("first_report").collect()
+    assert [tuple(r) for r in got] == [(1, 10, day + 5, day + 9, 3), (1, 3 * day, 5 * day, None, 2)]
