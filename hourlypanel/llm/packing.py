@@ -19,7 +19,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.piece_cache import read_tokenizer, word_tokenizer
+from hourlypanel.llm.piece_cache import TOKEN_SLICE, read_tokenizer, word_tokenizer
 from hourlypanel.llm.shared import text_slices
 
 TIERS = (256, 512, 1024, 2048)
@@ -119,7 +119,7 @@ def pack_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             types = [id_type, pa.int64(), pa.int64(), pa.binary(), *[pa.int64()] * 5]
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], columns)
 
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, limit=TOKEN_SLICE):
             id_type = batch.schema.field("id").type
             ids, sizes = tokenizer.encode(texts)
             ends, windows = np.cumsum(sizes), []
