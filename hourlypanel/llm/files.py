@@ -24,3 +24,10 @@ def write_file(folder: str, suffix: str, content: bytes) -> str:
     with system.open_output_stream(f"{path}/{name}", compression=None) as out:
         out.write(content)
     return name
+
+
+def read_file(folder: str, name: str) -> bytes:
+    """Content of one file that ``write_file`` wrote."""
+    system, path = open_folder(folder)
+    with system.open_input_stream(f"{path}/{name}", compression=None) as file:
+        return file.read()

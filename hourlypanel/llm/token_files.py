@@ -19,13 +19,15 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hourlypanel.llm.files import write_file
-from hourlypanel.llm.piece_cache import read_tokenizer, word_tokenizer
+from hourlypanel.llm.files import read_file, write_file
+from hourlypanel.llm.piece_cache import TOKEN_SLICE, read_tokenizer, word_tokenizer
 from hourlypanel.llm.shared import stage, text_slices
 
 MAGIC = 0x544F4B31
 #: Ids after which a task closes a file; a longer document still stays in one file.
 FILE_IDS = 4 << 20
+#: Tasks that read files back, at most; with more files than that a task reads several, one after the other.
+READ_TASKS = 10_000
 
 #: The four lengths (1 to 4 bytes) that each control byte stands for.
 _LENGTHS = (np.arange(256)[:, None] >> np.array([0, 2, 4, 6]) & 3) + 1
@@ -93,9 +95,9 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
                 kept.clear()
             return pa.RecordBatch.from_arrays(row, ["part", "number", "file", "n_ids", "keys"])
 
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, limit=TOKEN_SLICE):
             found, counts = tokenizer.encode(texts)
-            keys.append(batch.column("id"))
+            keys.append(batch.column("id").take(pa.array(range(batch.num_rows))))  # a copy, so that the texts can go
             ids.append(np.insert(found, np.cumsum(counts), end_id))
             sizes.append(counts + 1)
             held += len(ids[-1])
@@ -113,16 +115,16 @@ def write_token_files(docs: DataFrame, folder: str, id_col: str = "doc_id", text
 
 
 def read_token_files(files: DataFrame, folder: str, id_col: str = "doc_id") -> DataFrame:
-    """Decode the listed files: id, start (ids of all documents before), n_tokens and ids (unsigned 32-bit)."""
-    spark = files.sparkSession
+    """Decode the listed files: id, start (ids of all documents before), n_tokens and ids (unsigned 32-bit).
+
+    Each task opens the files that its rows name, so only the list is shuffled. An empty list gives no rows.
+    """
     kind = files.schema["keys"].dataType.elementType.simpleString()
-    content = spark.read.format("binaryFile").option("pathGlobFilter", "*.tok").load(folder)
-    content = content.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(batch.num_rows):
-                ids, sizes = decode_file(batch.column("content")[k].as_py())
+                ids, sizes = decode_file(read_file(folder, batch.column("file")[k].as_py()))
                 ends = np.append(0, np.cumsum(sizes))
                 blob = pa.py_buffer(ids.astype("<u4").tobytes())
                 runs = pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer((4 * ends).astype(np.int32)), blob])
@@ -130,5 +132,5 @@ def read_token_files(files: DataFrame, folder: str, id_col: str = "doc_id") -> D
                     [batch.column("keys")[k].values, pa.array(batch.column("start")[k].as_py() + ends[:-1]),
                      pa.array(sizes), runs], ["id", "start", "n_tokens", "ids"])
 
-    return content.join(files, "file").select("content", "start", "keys").mapInArrow(
-        run, f"id {kind}, start long, n_tokens long, ids binary").withColumnRenamed("id", id_col)
+    spread = files.select("file", "start", "keys").repartition(min(max(1, files.count()), READ_TASKS))
+    return spread.mapInArrow(run, f"id {kind}, start long, n_tokens long, ids binary").withColumnRenamed("id", id_col)
