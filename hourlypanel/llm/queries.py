@@ -11,7 +11,9 @@ from hourlypanel.llm.line_quality import judge_quality, learn_chain, sample_for_
 from hourlypanel.llm.near_dups import find_near_duplicates
 from hourlypanel.llm.packing import pack_documents
 from hourlypanel.llm.secrets import scan_documents
+from hourlypanel.llm.sentence_pieces import encode_pieces_round_trip
 from hourlypanel.llm.shared import fold_number
+from hourlypanel.llm.source_audit import audit_sources
 from hourlypanel.llm.token_files import read_token_files, write_token_files
 from hourlypanel.llm.top_k import nearest_by_product
 from hourlypanel.llm.toxicity import learn_lexicon, sample_for_lexicon, score_toxicity
@@ -36,14 +38,22 @@ def secrets(spark: SparkSession, data_dir: str) -> DataFrame:
                         F.sha2(spans.cast("binary"), 256).alias("base_sha256"), spans.alias("spans"))
 
 
-def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Digests of each document's byte-level token ids and of the text that they decode to."""
-    coded = encode_round_trip(_read(spark, data_dir, "documents"))
+def _digests(coded: DataFrame) -> DataFrame:
     return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
                         F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
 
+def byte_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text that they decode to."""
+    return _digests(encode_round_trip(_read(spark, data_dir, "documents")))
+
+
+def piece_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same for SentencePiece ids."""
+    return _digests(encode_pieces_round_trip(_read(spark, data_dir, "documents")))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents grouped at a similarity of 0.85 of their three-word runs."""
     return find_near_duplicates(_read(spark, data_dir, "documents"), width=3, threshold=0.85)
@@ -94,3 +104,8 @@ def web_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     pages, folder = _read(spark, data_dir, "pages"), work_dir(spark, "warc")
     directory = write_index(write_archives(pages, folder), folder)
     return look_up(pages, directory, folder).drop("payload")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the word shares of each source differ from the other sources of its language, and in which words."""
+    return audit_sources(_read(spark, data_dir, "documents"))

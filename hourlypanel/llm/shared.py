@@ -133,7 +133,7 @@ def gather(flat: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarra
 
 
 def map_texts(docs: DataFrame, score: Callable[[], Callable[[list[bytes]], list[pa.Array]]], columns: str,
-              id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None) -> DataFrame:
+              id_col: str = "doc_id", text_col: str = "text", keep: list[str] | None = None, limit: int = SLICE_BYTES) -> DataFrame:
     """Add columns computed from texts in bounded slices; the result has the id, or ``keep``, and ``columns``.
 
     ``score`` is called once per task and returns the function that maps a slice to the new columns.
@@ -144,7 +144,7 @@ def map_texts(docs: DataFrame, score: Callable[[], Callable[[list[bytes]], list[
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         per_slice = score()
-        for batch, texts in text_slices(batches):
+        for batch, texts in text_slices(batches, limit=limit):
             yield pa.RecordBatch.from_arrays([*batch.columns[:len(kept)], *per_slice(texts)],
                                              [*batch.schema.names[:len(kept)], *new])
 
