@@ -8,18 +8,16 @@ Fitted models are stored below the same folder with their ordered features and m
 
 from __future__ import annotations
 
-import hashlib
-import json
+import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hourlypanel.jobs import inputs
+from hourlypanel.jobs import inputs, store
 from hourlypanel.models import forecast as fc
 from hourlypanel.models import splits
-from hourlypanel.plans.gold import build_feature_table
 from hourlypanel.schemas import KEYS, MODEL_FEATURES, ONE_HOT_COLUMNS, SCORED_COLUMNS, TARGET
-from hourlypanel.session import checkpoint_root, folder_entries
+from hourlypanel.session import checkpoint_root
 
 FOREST_FEATURES = MODEL_FEATURES + ONE_HOT_COLUMNS
 NAIVE_FORECASTS = {"lag_1h": "lag_1h_bikes", "roll3h": "roll3h_bikes_mean", "current": "bikes_available_mean"}
@@ -189,12 +187,9 @@ def _metrics_row(spark: SparkSession, name: str, rows: DataFrame, scored: DataFr
 def model_path(spark: SparkSession, data_dir: str, name: str, params: dict) -> str:
     """Where models of the landed tables as they are now are stored, below the shared checkpoint folder.
 
-    The folder depends on the tables' names, sizes and times of change and on the learner's parameters, so
-    a model never scores tables that changed after it was trained.
+    A model never scores tables that changed after it was trained.
     """
-    state = json.dumps([fc.STORED_FORM, data_dir.rstrip("/"), folder_entries(spark, data_dir), params], sort_keys=True)
-    digest = hashlib.sha1(state.encode("utf-8")).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/models/{name}-{digest}"
+    return f"{checkpoint_root(spark)}/models/{name}-{store.landed_state(spark, data_dir, [fc.STORED_FORM, params])}"
 
 
 def _train_trees(spark: SparkSession, data_dir: str, name: str, split: str, features, params, kind: str):
@@ -245,17 +240,22 @@ def _saved_boosted(spark: SparkSession, data_dir: str):
 def forecast_next_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each station's latest hour with the saved boosted model's forecast of the hour after it."""
     model, features, medians = _saved_boosted(spark, data_dir)
-    rows = build_feature_table(inputs.gold_plus(spark, data_dir), labelled_only=False)
+    rows = inputs.features(spark, data_dir, labelled_only=False)
     latest = rows.groupBy("station_id").agg(F.max_by(F.struct("*"), "time_hour").alias("r")).select("r.*")
     return fc.predict(model, latest, features, medians).select(*KEYS, "bikes_available_mean", fc.PREDICTION)
 
 
+def scoring_start(spark: SparkSession, data_dir: str, days: int = SCORING_DAYS) -> dt.datetime | None:
+    """``days`` days before the last feature row; nothing for an empty table."""
+    last = _features(spark, data_dir).agg(F.max("time_hour")).first()[0]
+    return last and last - dt.timedelta(days=days)
+
+
 def score_last_90_days(spark: SparkSession, data_dir: str, days: int = SCORING_DAYS) -> DataFrame:
     """Feature rows of the last ``days`` days of the table scored with the saved boosted model."""
     model, features, medians = _saved_boosted(spark, data_dir)
-    f = _features(spark, data_dir)
-    start = f.agg(F.max("time_hour")).scalar() - F.expr(f"INTERVAL {int(days)} DAYS")
-    window = f.where(F.col("time_hour") >= start)
+    start = scoring_start(spark, data_dir, days)
+    window = inputs.features(spark, data_dir, since=start).where(F.col("time_hour") >= F.lit(start).cast("timestamp_ntz"))
     scored = fc.with_abs_error(fc.predict(model, window, features, medians))
     return scored.select(*SCORED_COLUMNS)
 
@@ -263,8 +263,8 @@ def score_last_90_days(spark: SparkSession, data_dir: str, days: int = SCORING_D
 def enrich_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scored rows with their date and the dashboard weather flags of the same station-hour."""
     scored = score_last_90_days(spark, data_dir)
-    bi = inputs.bi(spark, data_dir).select(*KEYS, "date", "is_rain", F.col("is_heavy_rain").alias("is_heavy_rain_bi"),
-                                           F.col("is_windy").alias("is_windy_bi"))
+    bi = inputs.bi(spark, data_dir, since=scoring_start(spark, data_dir)).select(
+        *KEYS, "date", "is_rain", F.col("is_heavy_rain").alias("is_heavy_rain_bi"), F.col("is_windy").alias("is_windy_bi"))
     return scored.join(bi, KEYS, "left")
 
 

@@ -1,39 +1,59 @@
 """Per-entity window features. Offsets count rows, not hours: after a gap the previous row is
 simply the previous row.
-
-Windows are partitioned by entity (plus an optional part), so each window group holds one
-entity's hourly rows, at most one per hour of the panel's span.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
-
-VALUE = "bikes_available_mean"
-
+from collections.abc import Callable
 
-def entity_window(partition_cols=("station_id",), order_cols=("time_hour",)):
-    return Window.partitionBy(*partition_cols).orderBy(*order_cols)
-
-
-def add_lags(df: DataFrame, value: str = VALUE, partition_cols=("station_id",), order_cols=("time_hour",),
-             offsets=((1, "lag_1h_bikes"), (24, "lag_24h_bikes")), rolling=(3, "roll3h_bikes_mean")) -> DataFrame:
-    """Values ``k`` rows earlier and the mean of the current and previous rows (nulls skipped)."""
-    w = entity_window(partition_cols, order_cols)
-    for k, name in offsets:
-        df = df.withColumn(name, F.lag(value, k).over(w))
-    if rolling:
-        n, name = rolling
-        df = df.withColumn(name, F.avg(value).over(w.rowsBetween(-(n - 1), 0)))
-    return df
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
 
+from hourlypanel.schemas import TARGET
 
-def add_target(df: DataFrame, value: str = VALUE, horizon: int = 1, name: str = "y_bikes_tplus1",
-               partition_cols=("station_id",), order_cols=("time_hour",), drop_missing: bool = True) -> DataFrame:
-    """The value ``horizon`` rows later; rows without one are dropped."""
-    df = df.withColumn(name, F.lead(value, horizon).over(entity_window(partition_cols, order_cols)))
-    return df.where(F.col(name).isNotNull()) if drop_missing else df
+VALUE = "bikes_available_mean"
+RowFeatures = dict[str, Callable[[WindowSpec], Column]]
+
+#: Values 1 and 24 rows earlier, and the mean of a row and the two before it (nulls skipped).
+LAGS: RowFeatures = {
+    "lag_1h_bikes": lambda w: F.lag(VALUE, 1).over(w),
+    "lag_24h_bikes": lambda w: F.lag(VALUE, 24).over(w),
+    "roll3h_bikes_mean": lambda w: F.avg(VALUE).over(w.rowsBetween(-2, 0)),
+}
+#: What next-hour models add: the value 2 rows earlier, and the next row's as the target.
+NEXT_HOUR: RowFeatures = {
+    "lag_2h_bikes": lambda w: F.lag(VALUE, 2).over(w),
+    TARGET: lambda w: F.lead(VALUE, 1).over(w),
+}
+
+
+def within_parts(df: DataFrame, features: RowFeatures = LAGS, keys=("part_month", "station_id"),
+                 order=("time_hour", "row_no")) -> DataFrame:
+    """Features over the rows of each part of an entity, as if nothing lay before or after it."""
+    w = Window.partitionBy(*keys).orderBy(*order)
+    return df.withColumns({name: feature(w) for name, feature in features.items()})
+
+
+def over_history(df: DataFrame, features: RowFeatures, back: int = 24, ahead: int = 1, key: str = "station_id",
+                 time: str = "time_hour") -> DataFrame:
+    """Features over an entity's whole history, in which no task holds that history.
+
+    Histories are cut into years, and features are computed inside each. Rows near a cut can need up to ``back``
+    rows before it and ``ahead`` rows after it, from however many years those come. So the first and last rows of
+    all of an entity's years form one small group, in which what lies across the cuts is next to each other.
+    An entity has one row per time.
+    """
+    df = df.withColumn("__year", F.year(time))
+    inside = Window.partitionBy(key, "__year").orderBy(time)
+    rows = df.withColumns({"__from_start": F.row_number().over(inside), "__rows": F.count("*").over(Window.partitionBy(key, "__year")),
+                           **{f"__{name}": feature(inside) for name, feature in features.items()}})
+    from_start, to_end = F.col("__from_start"), F.col("__rows") - F.col("__from_start") + 1
+    far = (from_start > back + ahead) & (to_end > back + ahead)
+    rows = rows.withColumns({"__group": F.when(far, F.col("__year")), "__crosses": (from_start <= back) | (to_end <= ahead)})
+    across = Window.partitionBy(key, "__group").orderBy(time)
+    rows = rows.withColumns({name: F.when(F.col("__crosses"), feature(across)).otherwise(F.col(f"__{name}"))
+                             for name, feature in features.items()})
+    return rows.drop("__year", "__from_start", "__rows", "__group", "__crosses", *[f"__{name}" for name in features])
 
 
 def zero_episodes(reports: DataFrame, measures: dict, span: int = 86_400) -> DataFrame:
@@ -78,8 +98,8 @@ def outages(panel: DataFrame) -> DataFrame:
 
     The local hour that clocks skip on the last Sunday of March is not missing.
     """
-    before = F.lag("time_hour").over(entity_window())
-    gaps = panel.select("station_id", before.alias("last_hour"), F.col("time_hour").alias("next_hour")).where("last_hour is not null")
+    rows = over_history(panel.select("station_id", "time_hour"), {"last_hour": lambda w: F.lag("time_hour").over(w)}, back=1, ahead=0)
+    gaps = rows.select("station_id", "last_hour", F.col("time_hour").alias("next_hour")).where("last_hour is not null")
     march = F.transform(F.sequence(F.year("last_hour"), F.year("next_hour")), lambda y: F.make_date(y, F.lit(3), F.lit(31)))
     skipped = F.transform(march, lambda d: F.date_sub(d, F.dayofweek(d) - 1).cast("timestamp_ntz") + F.expr("interval 2 hours"))
     between = F.size(F.filter(skipped, lambda t: (t > F.col("last_hour")) & (t < F.col("next_hour"))))

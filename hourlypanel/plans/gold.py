@@ -1,10 +1,9 @@
 """The panel layers: per-part gold, final gold, gold plus holidays, dashboard and feature tables.
 
-Each builder is a ``DataFrame -> DataFrame`` plan. The final panel shuffles the fact table
-once, hash-partitioned by station: that one exchange serves the dedup by (station, hour) and
-every per-station window after it (lags, second lag, target). Dimensions (weather, holiday
-dates, holiday calendar) are broadcast because they hold at most one row per hour or per day
-of the panel's span.
+Each builder is a ``DataFrame -> DataFrame`` plan. The final panel merges repeated station-hours
+before they are shuffled, and computes lags on the years of each station, so no task holds a
+whole station. Dimensions (weather, holiday dates, holiday calendar) are broadcast because they
+hold at most one row per hour or per day of the panel's span.
 """
 
 from __future__ import annotations
@@ -18,9 +17,9 @@ from hourlypanel.functions.flags import holiday_any, holiday_scope_final, scope_
 from hourlypanel.functions.timeparts import add_calendar, add_cyclical
 from hourlypanel.operators.dedup import dedup_avg_max, dedup_weighted
 from hourlypanel.operators.joins import join_bounded
-from hourlypanel.operators.windows import add_lags, add_target
+from hourlypanel.operators.windows import LAGS, NEXT_HOUR, over_history, within_parts
 from hourlypanel.schemas import (BI_COLUMNS, FEATURE_COLUMNS, GOLD_COLUMNS, GOLD_PLUS_COLUMNS, KEYS,
-                                 SCOPE_FLAGS, WEATHER)
+                                 SCOPE_FLAGS, TARGET, WEATHER)
 
 # The panel's time range, both ends included.
 RANGE_START = dt.datetime(2019, 1, 1, 0, 0)
@@ -62,27 +61,23 @@ def build_gold_parts(parts: DataFrame, weather: DataFrame, dates: DataFrame) ->
     """Each landed part joined with calendar, weather and holiday flag; lags inside each part."""
     rows = parts.where(F.col("time_hour").isNotNull())
     rows = _add_dimensions(rows, weather, dates)
-    rows = add_lags(rows, partition_cols=("part_month", "station_id"), order_cols=("time_hour", "row_no"))
-    return rows.select("part_month", "row_no", *GOLD_COLUMNS)
+    return within_parts(rows).select("part_month", "row_no", *GOLD_COLUMNS)
 
 
 def finalize_gold(parts: DataFrame, weather: DataFrame, dates: DataFrame,
-                  start=RANGE_START, end=RANGE_END) -> DataFrame:
+                  start=RANGE_START, end=RANGE_END, next_hour: bool = False) -> DataFrame:
     """The unique in-range panel: weighted dedup over all parts, then dimensions and lags
-    over each station's whole history."""
-    # Hash-partitioning by station satisfies both the dedup (station, hour) and the station
-    # windows, so the fact table is shuffled once; a station holds one row per hour.
-    rows = clip_time(parts, "time_hour", start, end).repartition("station_id")
-    merged = dedup_weighted(rows)
-    return gold_from_merged(merged, weather, dates, start, end)
+    over each station's whole history. ``next_hour`` adds the columns that only models need."""
+    merged = dedup_weighted(clip_time(parts, "time_hour", start, end))
+    return gold_from_merged(merged, weather, dates, start, end, next_hour)
 
 
 def gold_from_merged(merged: DataFrame, weather: DataFrame, dates: DataFrame,
-                     start=RANGE_START, end=RANGE_END) -> DataFrame:
+                     start=RANGE_START, end=RANGE_END, next_hour: bool = False) -> DataFrame:
     """Dimensions and station-wide lags on top of a unique (station, hour) silver table."""
-    rows = _add_dimensions(merged, weather, dates, start, end)
-    rows = add_lags(rows, partition_cols=("station_id",), order_cols=("time_hour",))
-    return rows.select(*GOLD_COLUMNS)
+    more = NEXT_HOUR if next_hour else {}
+    rows = over_history(merged, LAGS | more)
+    return _add_dimensions(rows, weather, dates, start, end).select(*GOLD_COLUMNS, *more)
 
 
 def rebuild_gold_route_avg(gold_parts: DataFrame, start=RANGE_START, end=RANGE_END) -> DataFrame:
@@ -104,7 +99,7 @@ def gold_plus_holidays(gold: DataFrame, holidays: DataFrame) -> DataFrame:
     out = join_bounded(gold, h, "date")
     out = out.withColumn("is_holiday_new", F.coalesce(F.col("is_holiday_new"), F.lit(0)).cast("int"))
     out = scope_flags(out, "holiday_scope")
-    return out.select(*GOLD_PLUS_COLUMNS)
+    return out.select(*GOLD_PLUS_COLUMNS, *[c for c in NEXT_HOUR if c in gold.columns])
 
 
 def build_bi_table(gold_plus: DataFrame, start=RANGE_START) -> DataFrame:
@@ -118,8 +113,9 @@ def build_bi_table(gold_plus: DataFrame, start=RANGE_START) -> DataFrame:
 
 def build_feature_table(gold_plus: DataFrame, labelled_only: bool = True) -> DataFrame:
     """The 34-column next-hour modelling table; rows without a target are dropped unless a forecast needs them."""
-    rows = add_lags(gold_plus, offsets=((2, "lag_2h_bikes"),), rolling=None)
-    rows = add_target(rows, drop_missing=labelled_only)
+    rows = gold_plus if TARGET in gold_plus.columns else over_history(gold_plus, NEXT_HOUR, back=2)
+    if labelled_only:
+        rows = rows.where(F.col(TARGET).isNotNull())
     rows = add_cyclical(rows)
     rows = (rows.withColumn("holiday_scope_final", holiday_scope_final())
                 .withColumn("holiday_any", holiday_any(SCOPE_FLAGS)))

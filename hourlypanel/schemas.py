@@ -86,3 +86,6 @@ GOLD_SCHEMA = T.StructType(
        T.StructField("is_holiday", T.ByteType())]
     + [T.StructField(w, T.DoubleType()) for w in WEATHER]
     + [T.StructField(lag, T.DoubleType()) for lag in LAGS])
+
+#: The written gold layer: gold with the columns that next-hour models add.
+GOLD_LAYER = T.StructType(GOLD_SCHEMA.fields + [T.StructField(c, T.DoubleType()) for c in ("lag_2h_bikes", TARGET)])
