@@ -47,6 +47,16 @@ def incremental_gold_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
                                        inputs.holiday_dates(spark, data_dir))
 
 
+def deliver(spark: SparkSession, parts: DataFrame, data_dir: str, root: str) -> DataFrame:
+    """Update the gold table below ``root`` with delivered parts; return the rows that changed, for services that hold a copy.
+
+    Parts delivered again unchanged are skipped. Weather and calendar files come from ``data_dir``.
+    """
+    before = incremental.read_state(spark, root)
+    incremental.run_incremental(spark, parts, inputs.weather(spark, data_dir), inputs.holiday_dates(spark, data_dir), root, at_once=1000)
+    return incremental.gold_changes(spark, root, before, incremental.read_state(spark, root))
+
+
 def holiday_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The generated holiday calendar for the years of the landed parts, written as CSV and read back."""
     in_range = F.year("time_hour").between(layers.RANGE_START.year, layers.RANGE_END.year)

@@ -73,10 +73,17 @@ def finalize_gold(parts: DataFrame, weather: DataFrame, dates: DataFrame,
 
 
 def gold_from_merged(merged: DataFrame, weather: DataFrame, dates: DataFrame,
-                     start=RANGE_START, end=RANGE_END, next_hour: bool = False) -> DataFrame:
-    """Dimensions and station-wide lags on top of a unique (station, hour) silver table."""
+                     start=RANGE_START, end=RANGE_END, next_hour: bool = False, before: DataFrame | None = None) -> DataFrame:
+    """Dimensions and station-wide lags on top of a unique (station, hour) silver table.
+
+    ``before`` holds each station's last rows ahead of the table, for its first lags; they are not returned.
+    """
     more = NEXT_HOUR if next_hour else {}
+    if before is not None:
+        merged = merged.withColumn("__own", F.lit(True)).unionByName(before, allowMissingColumns=True)
     rows = over_history(merged, LAGS | more)
+    if before is not None:
+        rows = rows.where("__own")
     return _add_dimensions(rows, weather, dates, start, end).select(*GOLD_COLUMNS, *more)
 
 

@@ -4,6 +4,7 @@ tables as one batch pass."""
 import os
 import tempfile
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
@@ -23,20 +24,60 @@ def _dir(data_root, scale="sf0.001"):
     return os.path.join(data_root, scale)
 
 
-def test_incremental_repeat_and_resume(spark, data_root):
+def _state_dir(spark, name):
+    return tempfile.mkdtemp(prefix=f"{name}-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
+
+
+def _same_gold(spark, root, parts, weather, dates):
+    want = layers.finalize_gold(parts, weather, dates)
+    oracle.assert_same_rows(incremental.read_gold(spark, root), want.toPandas(), keys=["station_id", "time_hour"], rel=1e-9, abs_=1e-9)
+
+
+def test_incremental_repeat_and_resume(spark, data_root, monkeypatch):
     d = _dir(data_root)
     parts, weather, dates = inputs.hourly_parts(spark, d), inputs.weather(spark, d), inputs.holiday_dates(spark, d)
     months = sorted(r[0] for r in parts.select("part_month").distinct().collect())
-    root = tempfile.mkdtemp(prefix="incr-", dir=spark.sparkContext.getCheckpointDir().replace("file:", ""))
-    # Stop after half of the parts, apply one part twice, then resume.
-    for m in months[: len(months) // 2]:
-        incremental.apply_part(spark, root, parts.where(F.col("part_month") == m), weather, dates, m)
-    m = months[0]
-    incremental.apply_part(spark, root, parts.where(F.col("part_month") == m), weather, dates, m)
-    assert incremental.committed_parts(spark, root) == set(months[: len(months) // 2])
-    got = incremental.run_incremental(spark, parts, weather, dates, root=root)
-    want = layers.finalize_gold(parts, weather, dates)
-    oracle.assert_same_rows(got, want.toPandas(), keys=["station_id", "time_hour"], rel=1e-9, abs_=1e-9)
+    root, half = _state_dir(spark, "incr"), F.col("part_month") <= months[len(months) // 2]
+    # A step that stops before its commit leaves the table as it was; the next run takes it up again.
+    incremental.run_incremental(spark, parts.where(half), weather, dates, root=root, at_once=9)
+    with monkeypatch.context() as m:
+        m.setattr(incremental, "_commit", lambda *_: (_ for _ in ()).throw(Stopped()))
+        with pytest.raises(Stopped):
+            incremental.run_incremental(spark, parts, weather, dates, root=root, at_once=9)
+    _same_gold(spark, root, parts.where(half), weather, dates)
+    # One part is applied twice, then the rest one by one.
+    incremental.apply_parts(spark, root, parts.where(F.col("part_month") == months[0]), weather, dates)
+    incremental.run_incremental(spark, parts, weather, dates, root=root)
+    _same_gold(spark, root, parts, weather, dates)
+    state = incremental.read_state(spark, root)
+    incremental.run_incremental(spark, parts, weather, dates, root=root)
+    assert incremental.read_state(spark, root) == state and set(state.parts) == set(months)
+
+
+def test_rows_that_land_late_and_corrections_reach_the_table(spark, data_root):
+    d = _dir(data_root)
+    parts, weather, dates = inputs.hourly_parts(spark, d), inputs.weather(spark, d), inputs.holiday_dates(spark, d)
+    root, months = _state_dir(spark, "late"), sorted(r[0] for r in parts.select("part_month").distinct().collect())
+    changed = months[-5]
+    first = parts.where((F.col("part_month") != changed) | (F.col("row_no") % 2 == 0))
+    incremental.run_incremental(spark, first, weather, dates, root=root, at_once=100)
+    before = incremental.read_state(spark, root)
+    incremental.run_incremental(spark, parts, weather, dates, root=root)
+    _same_gold(spark, root, parts, weather, dates)
+    after = incremental.read_state(spark, root)
+    rebuilt = {m for m, v in after.months.items() if before.months.get(m) != v}
+    assert after.number == before.number + 1 and rebuilt and min(rebuilt) >= int(changed) - 1  # a part can hold days of the month before
+    assert set(before.months) - rebuilt
+
+    # The changes, applied to the earlier table, give the later one.
+    changes = incremental.gold_changes(spark, root, before, after).toPandas()
+    old = layers.finalize_gold(first, weather, dates).toPandas().set_index(["station_id", "time_hour"])
+    new = layers.finalize_gold(parts, weather, dates)
+    kept = old.drop(index=[k for k in zip(changes.station_id, changes.time_hour) if k in old.index]).reset_index()
+    both = pd.concat([kept, changes[changes.change != "removed"].drop(columns="change")])[new.columns]
+    oracle.assert_same_rows(new, both, keys=["station_id", "time_hour"])
+    assert len(kept) and set(changes.change) <= {"added", "removed", "changed"}
+    assert incremental.gold_changes(spark, root, after, after).count() == 0
 
 
 def _split_status_files(data_root, out_dir, n_files=4):
