@@ -66,7 +66,3 @@ def occupancy_ratio(bikes: str = "bikes_available_mean", docks: str = "docks_ava
     """Bikes over capacity where capacity is positive, else null."""
     cap = capacity(bikes, docks)
     return F.when(cap > 0, F.col(bikes) / cap)
-
-
-def abs_error(y: str = "y_bikes_tplus1", pred: str = "y_pred") -> Column:
-    return F.abs(F.col(y) - F.col(pred))

@@ -3,11 +3,15 @@
     python -m hourlypanel.jobs.pipeline --data <landed tables> --out <output folder>
 
 Layers: hourly silver from the raw exports (with a file manifest), the weather dimension
-(one output per year), per-part gold, the final gold (range audit, uniqueness check,
-partitioned by month), gold plus holidays, the dashboard table with its profile, the feature
-table (uniqueness and target checks), a gold sample written once and a stratified sample in
-shuffled order, the station quality table (Parquet and CSV), the ridge model with metrics and
-segment errors, and the boosted model with the monitoring table of the last 90 days.
+(one output per year), weather-network readings in order, per-part gold and what a dedup inside
+parts would drop, the older gold route, the final gold (range audit, uniqueness check, by month),
+gold plus holidays, the dashboard table with its profile, the feature table (uniqueness and target
+checks), a gold sample written once and a stratified sample in shuffled order, the station quality
+table (Parquet and CSV), the ridge model with metrics and segment errors, and the boosted model with
+the monitoring table of the last 90 days.
+
+Each run writes to a new folder below the output folder, so a second run replaces and repeats nothing.
+With ``--calendar-files`` or ``--feed-files`` it first adds new files of those folders to the landed tables.
 """
 
 from __future__ import annotations
@@ -19,60 +23,57 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourlypanel import sinks
-from hourlypanel.jobs import ingest, inputs, modeling, reports
+from hourlypanel.jobs import ingest, inputs, landing, modeling, panel, reports
 from hourlypanel.operators import rollup, sampling
 from hourlypanel.plans import gold as layers
 from hourlypanel.schemas import KEYS, PARTS, TARGET
-from hourlypanel.session import build_session, checkpoint_root, use_utc
+from hourlypanel.session import build_session, checkpoint_root, use_utc, work_dir
 from hourlypanel.sources.parts import read_status_csv
 
+READING_ORDER = ["codi_estacio", "codi_variable", "data"]
+
 
 def run(spark: SparkSession, data_dir: str, out: str, train_models: bool = True) -> dict:
+    """Write all layers to a new folder below ``out``; return its path and the results of the checks."""
     use_utc(spark)
     checkpoint_root(spark)
-    summary = {}
+    to = f"{out.rstrip('/')}/{work_dir(spark, 'run').rsplit('/', 1)[1]}"
+    summary = {"path": to}
     silver = ingest.raw_status_to_hourly_silver(spark, data_dir)
-    sinks.write_partitioned(silver, f"{out}/silver_hourly", "part_month")
-    sinks.write_table(ingest.status_file_manifest(spark, data_dir), f"{out}/status_manifest")
-    sinks.write_monthly(inputs.weather(spark, data_dir), f"{out}/weather_hourly", fmt="yyyy", name="year")
-    sinks.write_partitioned(inputs.gold_parts(spark, data_dir), f"{out}/gold_parts", "part_month")
-
-    audit = layers.step_audit(inputs.hourly_parts(spark, data_dir))
-    sinks.write_table(audit, f"{out}/gold_range_audit")
-    summary["range_audit_total"] = audit.where(F.col("part_month") == "total").first().asDict()
-    gold = inputs.gold(spark, data_dir).checkpoint()
-    sinks.assert_unique(gold, KEYS, "gold")
-    sinks.write_monthly(gold, f"{out}/gold")
-
-    gold_plus = layers.gold_plus_holidays(spark.read.parquet(f"{out}/gold").drop("time_month"),
-                                          inputs.holiday_dimension(spark))
-    sinks.write_table(gold_plus, f"{out}/gold_plus")
-    gp = spark.read.parquet(f"{out}/gold_plus")
+    sinks.write_partitioned(silver, f"{to}/silver_hourly", "part_month")
+    sinks.write_table(ingest.status_file_manifest(spark, data_dir), f"{to}/status_manifest")
+    sinks.write_monthly(inputs.weather(spark, data_dir), f"{to}/weather_hourly", fmt="yyyy", name="year")
+    sinks.write_sorted(ingest.readings_to_long_table(spark, data_dir), f"{to}/weather_readings", READING_ORDER)
+    sinks.write_partitioned(inputs.gold_parts(spark, data_dir), f"{to}/gold_parts", "part_month")
+    sinks.write_table(reports.dedup_rows_per_part(spark, data_dir), f"{to}/dedup_rows_per_part")
+    older = panel.rebuild_gold_route_avg(spark, data_dir).checkpoint()
+    sinks.assert_unique(older, KEYS, "gold of the older route")
+    sinks.write_sorted(older, f"{to}/gold_route_avg", KEYS)
+
+    sinks.write_table(reports.clip_audit_by_part(spark, data_dir), f"{to}/gold_range_audit")
+    summary["range_audit"] = inputs.gold_layer(spark, data_dir).audit().first().asDict()
+    sinks.write_monthly(inputs.gold(spark, data_dir), f"{to}/gold")  # its keys were checked when the layer was written
+    gold_plus = inputs.gold_plus(spark, data_dir)
+    sinks.write_table(gold_plus, f"{to}/gold_plus")
     summary["gold_plus_scopes"] = {r["holiday_scope"] or "null": r["count"]
-                                   for r in gp.groupBy("holiday_scope").count().collect()}
-    bi = layers.build_bi_table(gp)
-    sinks.write_table(bi, f"{out}/bi")
-    summary["bi_profile"] = {k: str(v) for k, v in reports.quality.table_profile(
-        spark.read.parquet(f"{out}/bi"),
-        ["is_holiday_city", "is_holiday_catalunya", "is_holiday_spain", "holiday_any", "is_rain", "is_heavy_rain",
-         "is_windy"]).first().asDict().items()}
-    features = layers.build_feature_table(gp).checkpoint()
+                                   for r in gold_plus.groupBy("holiday_scope").count().collect()}
+    sinks.write_table(inputs.bi(spark, data_dir), f"{to}/bi")
+    summary["bi_profile"] = {k: str(v) for k, v in reports.table_profile(spark, data_dir).first().asDict().items()}
+    features = inputs.features(spark, data_dir)
     sinks.assert_unique(features, KEYS, "features")
     if features.where(F.col(TARGET).isNull()).limit(1).count():
         raise ValueError("features: a target is null")
-    sinks.write_table(features, f"{out}/features", sort_by=KEYS)
-    sinks.write_once(reports.random_sample(spark, data_dir), f"{out}/sample_gold")
-    sinks.write_table(sampling.shuffled(reports.stratified_holiday_sample(spark, data_dir)),
-                      f"{out}/sample_stratified")
-    sinks.write_csv(reports.station_quality(spark, data_dir), f"{out}/station_quality_csv")
-    sinks.write_table(reports.station_quality(spark, data_dir), f"{out}/station_quality")
+    sinks.write_sorted(features, f"{to}/features", KEYS)
+    sinks.write_once(reports.random_sample(spark, data_dir), f"{out.rstrip('/')}/sample_gold")
+    sinks.write_table(sampling.shuffled(reports.stratified_holiday_sample(spark, data_dir)), f"{to}/sample_stratified")
+    sinks.write_csv(reports.station_quality(spark, data_dir), f"{to}/station_quality_csv")
+    sinks.write_table(reports.station_quality(spark, data_dir), f"{to}/station_quality")
 
     if train_models:
-        sinks.write_table(modeling.ridge_metrics(spark, data_dir), f"{out}/ridge_metrics")
-        sinks.write_csv(modeling.segment_errors(spark, data_dir), f"{out}/ridge_segment_errors_csv")
-        sinks.write_table(modeling.train_boosted_forecast(spark, data_dir), f"{out}/boosted_metrics")
-        scored = modeling.enrich_predictions(spark, data_dir)
-        scored.write.mode("append").parquet(f"{out}/monitoring")
+        sinks.write_table(modeling.ridge_metrics(spark, data_dir), f"{to}/ridge_metrics")
+        sinks.write_csv(modeling.segment_errors(spark, data_dir), f"{to}/ridge_segment_errors_csv")
+        sinks.write_table(modeling.train_boosted_forecast(spark, data_dir), f"{to}/boosted_metrics")
+        sinks.write_table(modeling.enrich_predictions(spark, data_dir), f"{to}/monitoring")
     return summary
 
 
@@ -100,10 +101,16 @@ def main() -> None:
     ap = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     ap.add_argument("--data", required=True, help="folder of landed tables")
     ap.add_argument("--out", required=True, help="output folder")
+    ap.add_argument("--calendar-files", help="folder in which calendar files land")
+    ap.add_argument("--feed-files", help="folder in which live-feed snapshots land")
     ap.add_argument("--master", default=None)
     ap.add_argument("--no-models", action="store_true")
     args = ap.parse_args()
     spark = build_session(args.master) if args.master else SparkSession.builder.getOrCreate()
+    if args.calendar_files:
+        landing.land_calendar_files(spark, args.calendar_files, args.data)
+    if args.feed_files:
+        landing.land_feed_snapshots(spark, args.feed_files, args.data)
     print(json.dumps(run(spark, args.data, args.out, not args.no_models), default=str, indent=1))
 
 

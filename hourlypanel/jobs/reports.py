@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hourlypanel.jobs import inputs
 from hourlypanel.models.splits import hour_counts
 from hourlypanel.operators import quality, stats
-from hourlypanel.operators.dedup import dedup_any, dedup_avg_max, dedup_first, dedup_weighted
+from hourlypanel.operators.dedup import dedup_any, dedup_avg_max, dedup_first, dedup_weighted, rows_per_part
 from hourlypanel.operators.sampling import hash_sample as _hash_sample
 from hourlypanel.operators.sampling import sample_n, stratified_sample
 from hourlypanel.plans import gold as layers
@@ -39,6 +39,11 @@ def dedup_first_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
     return dedup_first(_parts_timed(spark, data_dir), within="part_month")
 
 
+def dedup_rows_per_part(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of each landed part before and after its repeated station-hours are dropped."""
+    return rows_per_part(_parts_timed(spark, data_dir))
+
+
 def dedup_first_global(spark: SparkSession, data_dir: str) -> DataFrame:
     """First whole row per station and hour over all parts, in arrival order."""
     return dedup_first(_parts_timed(spark, data_dir))

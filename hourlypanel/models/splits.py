@@ -77,9 +77,3 @@ def split_by_position(df: DataFrame, q: float = 0.8, time: str = TIME, entity: s
 def split_random(df: DataFrame, q: float = 0.8, seed: str = "42") -> DataFrame:
     """Repeatable split by key hash, for tables without a usable time column."""
     return hash_split(df, q, seed)
-
-
-def with_side(features: DataFrame, split: DataFrame, keys=(ENTITY, TIME)) -> DataFrame:
-    """The feature rows with the ``side`` (and ``cut`` when present) of a split, matched on keys."""
-    extra = [c for c in ("side", "cut") if c in split.columns]
-    return features.join(split.select(*keys, *extra), list(keys))

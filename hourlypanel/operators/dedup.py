@@ -28,6 +28,12 @@ def dedup_first(df: DataFrame, keys=KEYS, order=ARRIVAL, within=None) -> DataFra
     return df.groupBy(*group).agg(first).select(*[F.col(f"r.{c}").alias(c) for c in cols])
 
 
+def rows_per_part(df: DataFrame, keys=KEYS, part: str = "part_month") -> DataFrame:
+    """What a dedup inside each part does to it: rows in, and rows out (one per key)."""
+    per_key = df.groupBy(part, *keys).agg(F.count(F.lit(1)).alias("n"))
+    return per_key.groupBy(part).agg(F.sum("n").alias("rows_in"), F.count(F.lit(1)).alias("rows_out"))
+
+
 def dedup_avg_max(df: DataFrame, keys=KEYS, max_cols=(WEIGHT,), avg_cols=None) -> DataFrame:
     """``max`` of the listed columns and ``avg`` of every other non-key column (nulls skipped)."""
     keys = list(keys)

@@ -1,7 +1,6 @@
-"""Writers for the panel tables: whole tables, tables partitioned by month or part, and CSV.
+"""Writers for the panel tables: whole tables, sorted ones, tables by month or part, and CSV.
 
-Partitioned writes use dynamic partition overwrite, so a rerun replaces only the partitions
-it writes and leaves the others in place.
+Writers add tables and never replace one: an existing path is an error, except for samples that are written once.
 """
 
 from __future__ import annotations
@@ -10,19 +9,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_table(df: DataFrame, path: str, sort_by=None) -> None:
-    """Overwrite a Parquet table; ``sort_by`` orders rows within each output file."""
-    out = df.sortWithinPartitions(*sort_by) if sort_by else df
-    out.write.mode("overwrite").parquet(path)
+def write_table(df: DataFrame, path: str) -> None:
+    """A Parquet table."""
+    df.write.parquet(path)
+
+
+def write_sorted(df: DataFrame, path: str, by: list[str]) -> None:
+    """A Parquet table in the order of ``by``: each file holds one range of keys, sorted, and files follow each other.
+
+    Readers that filter by the first keys skip most files and row groups. No task sorts more than its own range.
+    """
+    df.repartitionByRange(*by).sortWithinPartitions(*by).write.parquet(path)
 
 
 def write_partitioned(df: DataFrame, path: str, by: str) -> None:
-    """Overwrite only the partitions of ``by`` present in ``df``.
+    """One output partition per value of ``by``.
 
     Rebalancing gives small partitions one file each and splits large ones over several tasks.
     """
-    (df.hint("rebalance", F.col(by)).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(by).parquet(path))
+    df.hint("rebalance", F.col(by)).write.partitionBy(by).parquet(path)
 
 
 def write_monthly(df: DataFrame, path: str, time_col: str = "time_hour", fmt: str = "yyyyMM",
@@ -31,15 +36,9 @@ def write_monthly(df: DataFrame, path: str, time_col: str = "time_hour", fmt: st
     write_partitioned(df.withColumn(name, F.date_format(F.col(time_col), fmt)), path, name)
 
 
-def sort_panel(df: DataFrame, by: str = "entity") -> DataFrame:
-    """Output order of a panel: by (station, time) or, with ``by='time'``, by (time, station)."""
-    order = ["station_id", "time_hour"] if by == "entity" else ["time_hour", "station_id"]
-    return df.orderBy(*order)
-
-
 def write_csv(df: DataFrame, path: str) -> None:
     """UTF-8 CSV with a header, for reports, samples and metrics."""
-    df.write.mode("overwrite").option("header", True).option("encoding", "UTF-8").csv(path)
+    df.write.option("header", True).option("encoding", "UTF-8").csv(path)
 
 
 def write_once(df: DataFrame, path: str) -> None:

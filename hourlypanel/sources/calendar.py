@@ -1,13 +1,13 @@
 """Landed iCalendar files to dated events, as one Spark plan over a binary file scan.
 
-Each file is one row (``path``, ``content``), as ``spark.read.format("binaryFile")`` gives it.
+Each file is one row (``path``, ``content``), as ``jobs.landing`` lands them.
 Decoding, unfolding, splitting into events and field extraction are built-in string and regex
 expressions, so files are parsed in parallel on the executors.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Language codes looked up as ``_<code>`` in the lower-cased file name, first match wins.
@@ -18,11 +18,6 @@ DTSTART_VALUE = r"(?m)^DTSTART[^:\n]*:([^\n]*)"
 SUMMARY_VALUE = r"(?m)^SUMMARY[^:\n]*:([^\n]*)"
 
 
-def read_calendar_files(spark: SparkSession, path: str) -> DataFrame:
-    """Binary scan of landed calendar files: ``path``, ``modification_time``, ``length``, ``content``."""
-    return spark.read.format("binaryFile").load(path)
-
-
 def decode_text(content: Column) -> Column:
     """UTF-8 text, or Latin-1 when the bytes are not valid UTF-8."""
     return F.when(F.is_valid_utf8(content.cast("string")), F.decode(content, "UTF-8")) \
