@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from hourlypanel.jobs import inputs
 from hourlypanel.operators import rollup
-from hourlypanel.operators.windows import zero_episodes
+from hourlypanel.operators.directory import station_months
+from hourlypanel.operators.windows import bike_flows, zero_episodes
 from hourlypanel.schemas import PARTS, SILVER
 from hourlypanel.session import folder_entries, table_path, use_utc
 from hourlypanel.sources import calendar as cal
@@ -129,6 +130,22 @@ def station_directory_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed.directory_history(spark.read.parquet(table_path(data_dir, "info_archive")))
 
 
+def live_feed_to_hourly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly station means from the live feed, which keep the panel current between two monthly exports."""
+    return rollup.means_of_polls(feed.status_polls(_snapshots(spark, data_dir)))
+
+
+def bike_flows_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes taken from and returned to each station in each hour."""
+    use_utc(spark)
+    return bike_flows(read_status_reports(spark, data_dir))
+
+
+def monthly_station_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station's month: how full it was, with the name, address and capacity that it had then."""
+    return station_months(status_hourly_rollup_all_files(spark, data_dir), station_directory_history(spark, data_dir))
+
+
 def search_station_names(spark: SparkSession, data_dir: str, col_part: str = "name",
                          needle: str = "olivera", n: int = 50) -> DataFrame:
     """Distinct station-directory values containing a search text, ignoring case."""

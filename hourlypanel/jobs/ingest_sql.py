@@ -175,6 +175,19 @@ SELECT station_id, kind, make_timestamp(min(last_reported) * 1000000) AS first_r
 FROM placed WHERE x = 0 GROUP BY station_id, kind, island"""
 EMPTY_FULL_EPISODES = f"SELECT * REPLACE (CASE WHEN ended_at > last_report THEN ended_at END AS ended_at) FROM ({EMPTY_FULL_EPISODES})"
 
+BIKE_FLOWS_BY_HOUR = f"""WITH polls AS (
+  SELECT station_id, last_reported, bikes_available AS x FROM status_reports
+  WHERE last_reported > 0 AND bikes_available >= 0 AND NOT isnan(bikes_available)
+  QUALIFY row_number() OVER (PARTITION BY station_id, last_reported ORDER BY source_file, line_no) = 1
+),
+changes AS (
+  SELECT *, coalesce(x - lag(x) OVER w, 0) AS change, last_reported - lag(last_reported) OVER w AS gap
+  FROM polls WINDOW w AS (PARTITION BY station_id ORDER BY last_reported)
+)
+SELECT station_id, {_LOCAL_HOUR} AS time_hour, sum(greatest(-change, 0)) AS bikes_taken, sum(greatest(change, 0)) AS bikes_returned,
+       count(*) AS n_reports, max(gap) AS longest_gap_s
+FROM changes GROUP BY 1, 2"""
+
 STATION_DIRECTORY_HISTORY = f"""WITH {_CATALOG_CTE.replace("FROM feed_snapshots", "FROM info_archive")},
 listed AS (
   SELECT file_name, snapshot_ts, generate_subscripts(stations, 1) AS pos, unnest(stations) AS e FROM (
@@ -197,3 +210,21 @@ SELECT station_id, version, any_value(name) AS name, any_value(address) AS addre
        min(snapshot_ts) AS valid_from, lead(min(snapshot_ts)) OVER (PARTITION BY station_id ORDER BY version) AS valid_to,
        count(*) AS n_snapshots
 FROM versions GROUP BY station_id, version"""
+
+MONTHLY_STATION_REPORT = f"""WITH hours AS MATERIALIZED ({STATUS_HOURLY_ROLLUP_ALL_FILES}),
+history AS MATERIALIZED ({STATION_DIRECTORY_HISTORY}),
+placed AS (
+  SELECT h.*, v.name, v.address, v.capacity
+  FROM hours h LEFT JOIN history v
+    ON h.station_id = v.station_id AND (v.valid_from::TIMESTAMPTZ AT TIME ZONE 'Europe/Madrid') <= h.time_hour
+  QUALIFY row_number() OVER (PARTITION BY h.station_id, h.time_hour ORDER BY v.version DESC NULLS LAST) = 1
+),
+months AS (
+  SELECT *, date_trunc('month', time_hour)::DATE AS month,
+         row_number() OVER (PARTITION BY station_id, date_trunc('month', time_hour) ORDER BY time_hour DESC) AS back
+  FROM placed
+)
+SELECT station_id, month, max(CASE WHEN back = 1 THEN name END) AS name, max(CASE WHEN back = 1 THEN address END) AS address,
+       max(CASE WHEN back = 1 THEN capacity END) AS capacity, count(*) AS n_hours, avg(bikes_available_mean) AS mean_bikes,
+       avg(CASE WHEN capacity > 0 THEN bikes_available_mean / capacity END) AS occupancy
+FROM months GROUP BY station_id, month"""

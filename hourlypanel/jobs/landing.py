@@ -24,7 +24,7 @@ FILES_A_STEP = 100_000
 
 def _add_new_files(spark: SparkSession, folder: str, pattern: str, data_dir: str, name: str, columns: dict[str, Column]) -> DataFrame:
     use_utc(spark)
-    files = (spark.readStream.format("binaryFile").schema(FILES).option("pathGlobFilter", pattern)
+    files = (spark.readStream.format("binaryFile").schema(FILES).option("pathGlobFilter", pattern).option("recursiveFileLookup", True)
              .option("maxFilesPerTrigger", FILES_A_STEP).load(folder))
     table = table_path(data_dir, name)
     (files.select(*[c.alias(n) for n, c in columns.items()]).writeStream.format("parquet").trigger(availableNow=True)

@@ -66,6 +66,20 @@ def holiday_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.option("header", True).schema("date DATE, is_holiday INT, scope STRING, name STRING").csv(path)
 
 
+def holiday_calendar_check(spark: SparkSession, data_dir: str, landed_dir: str | None = None) -> DataFrame:
+    """The generated holiday calendar against the Spanish-language calendar files, one row per date on either side.
+
+    The files come from the landed tables in ``landed_dir``, if they lie apart from the panel's.
+    """
+    rules = holiday_dimension(spark, data_dir).select("date", F.lit(1).alias("in_rules"), "scope", F.col("name").alias("rule_name"))
+    events = inputs.calendar_events(spark, landed_dir or data_dir).where("lang = 'es'")
+    years = rules.select(F.year("date").alias("year")).distinct()
+    files = events.withColumn("year", F.year("date")).join(years, "year", "left_semi").groupBy("date").agg(
+        F.lit(1).alias("in_files"), F.array_join(F.array_sort(F.collect_set("name")), "|").alias("event_names"))
+    return rules.join(files, "date", "full").select("date", *[F.coalesce(c, F.lit(0)).alias(c) for c in ("in_rules", "in_files")],
+                                                    "scope", "rule_name", "event_names")
+
+
 def station_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every gap in each station's hourly history, with the number of hours that are missing."""
     return outages(inputs.gold(spark, data_dir))

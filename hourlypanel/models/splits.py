@@ -64,14 +64,16 @@ def split_by_position(df: DataFrame, q: float = 0.8, time: str = TIME, entity: s
                       keep=(ENTITY, TIME)) -> DataFrame:
     """The first ``floor(q*n)`` rows by (time, entity) are ``train``; one hour may straddle the cut.
 
-    A row's position is the rows of earlier hours plus its rank by entity inside its hour; the
-    per-hour table has one row per hour of the span, so it is broadcast.
+    Only the rows of the hour that holds the last training row are ranked, at most one per entity; every other
+    row's side follows from its time.
     """
     n_train = F.floor(F.lit(q) * _n(df))
-    hc = hour_counts(df, time).select(time, "_before")
-    pos = F.col("_before") + F.row_number().over(Window.partitionBy(time).orderBy(entity))
-    rows = df.join(F.broadcast(hc), time)
-    return rows.select(*keep, F.when(pos <= n_train, "train").otherwise("test").alias("side"))
+    boundary = hour_counts(df, time).where((F.col("_before") < n_train) & (F.col("_before") + F.col("_c") >= n_train))
+    cut, room = boundary.agg(F.max(time)).scalar(), n_train - boundary.agg(F.max("_before")).scalar()
+    ranked = df.where(F.col(time) == cut).select(entity, F.row_number().over(Window.orderBy(entity)).alias("_rank"))
+    last = ranked.agg(F.max(F.when(F.col("_rank") <= room, F.col(entity)))).scalar()
+    in_train = (F.col(time) < cut) | ((F.col(time) == cut) & (F.col(entity) <= last))
+    return df.select(*keep, F.when(in_train, "train").otherwise("test").alias("side"))
 
 
 def split_random(df: DataFrame, q: float = 0.8, seed: str = "42") -> DataFrame:

@@ -70,6 +70,11 @@ def hourly_rollup_distinct_polls(reports: DataFrame, tz: str = LOCAL_TZ) -> Data
     first = F.min_by(F.struct(*[F.col(m) for m in RAW_MEASURES]), F.struct("source_file", "line_no")).alias("r")
     polls = rows.groupBy("station_id", "last_reported").agg(first) \
         .select("station_id", "last_reported", *[F.col(f"r.{m}").alias(m) for m in RAW_MEASURES])
+    return means_of_polls(polls, tz)
+
+
+def means_of_polls(polls: DataFrame, tz: str = LOCAL_TZ) -> DataFrame:
+    """Hourly means of reports that are already distinct."""
     return _local_hour_means(_utc_hour_sums(polls, ["station_id"]), ["station_id"], tz)
 
 

@@ -18,8 +18,8 @@ from hourlypanel.session import checkpoint_root
 
 PERCENTILES = [0.01, 0.05, 0.50, 0.95, 0.99]
 PERCENTILE_NAMES = ["p01", "p05", "p50", "p95", "p99"]
-#: Equal parts of a column's value range; each is added up on its own.
-SLICES = 1024
+#: Parts of a column's distinct values, about equal in number; each is added up on its own.
+SLICES = 64
 
 
 def mean_by(df: DataFrame, by: str, cols: dict) -> DataFrame:
@@ -132,12 +132,14 @@ def _count_once(counts: DataFrame) -> DataFrame:
 def running_counts(counts: DataFrame, by: list, x: str) -> DataFrame:
     """Adds ``below``, the rows with a smaller value in the group, and ``total``, all its rows.
 
-    ``counts`` has one row per group and distinct value ``x`` (a double) with its number of rows ``c``. Both
-    broadcast sides are small whatever the data: one row per group, and ``SLICES`` rows per group.
+    ``counts`` has one row per group and distinct value ``x`` (a double) with its number of rows ``c``. Values are
+    added up in slices whose borders come from a quantile sketch of the distinct values, so outliers don't crowd
+    the rest into one slice. Both broadcast sides are small whatever the data: ``SLICES`` values per group.
     """
-    bounds = counts.groupBy(*by).agg(F.min(x).alias("_lo"), F.max(x).alias("_hi"))
-    place = F.floor((F.col(x) - F.col("_lo")) / F.nullif(F.col("_hi") - F.col("_lo"), F.lit(0.0)) * SLICES)
-    sliced = counts.join(F.broadcast(bounds), by).withColumn("_slice", F.coalesce(place, F.lit(0))).drop("_lo", "_hi")
+    shares = [k / SLICES for k in range(1, SLICES)]
+    borders = counts.groupBy(*by).agg(F.percentile_approx(x, shares, 20 * SLICES).alias("_borders"))
+    place = F.size(F.filter(F.coalesce("_borders", F.array().cast("array<double>")), lambda border: border < F.col(x)))
+    sliced = counts.join(F.broadcast(borders), by).withColumn("_slice", place).drop("_borders")
     group = Window.partitionBy(*by)
     before = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     sums = sliced.groupBy(*by, "_slice").agg(F.sum("c").alias("_c")).select(

@@ -9,6 +9,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from hourlypanel.functions.timeparts import local_hour_from_epoch
 from hourlypanel.schemas import TARGET
 
 VALUE = "bikes_available_mean"
@@ -35,15 +36,15 @@ def within_parts(df: DataFrame, features: RowFeatures = LAGS, keys=("part_month"
 
 
 def over_history(df: DataFrame, features: RowFeatures, back: int = 24, ahead: int = 1, key: str = "station_id",
-                 time: str = "time_hour") -> DataFrame:
+                 time: str = "time_hour", cut: Column | None = None) -> DataFrame:
     """Features over an entity's whole history, in which no task holds that history.
 
-    Histories are cut into years, and features are computed inside each. Rows near a cut can need up to ``back``
-    rows before it and ``ahead`` rows after it, from however many years those come. So the first and last rows of
-    all of an entity's years form one small group, in which what lies across the cuts is next to each other.
+    Histories are cut into years (or by ``cut``), and features are computed inside each. Rows near a cut can need up
+    to ``back`` rows before it and ``ahead`` rows after it, from however many years those come. So the first and last
+    rows of all of an entity's years form one small group, in which what lies across the cuts is next to each other.
     An entity has one row per time.
     """
-    df = df.withColumn("__year", F.year(time))
+    df = df.withColumn("__year", F.year(time) if cut is None else cut)
     inside = Window.partitionBy(key, "__year").orderBy(time)
     rows = df.withColumns({"__from_start": F.row_number().over(inside), "__rows": F.count("*").over(Window.partitionBy(key, "__year")),
                            **{f"__{name}": feature(inside) for name, feature in features.items()}})
@@ -93,6 +94,23 @@ def zero_episodes(reports: DataFrame, measures: dict, span: int = 86_400) -> Dat
                     F.timestamp_seconds("ended").alias("ended_at"), F.col("n").alias("n_reports")))
 
 
+def bike_flows(reports: DataFrame, span: int = 7 * 86_400) -> DataFrame:
+    """Bikes taken from and returned to each station per local hour, from the changes between successive reports.
+
+    Reports without a valid number of bikes are left out, and of reports of the same second the first by file and
+    line counts. ``longest_gap_s`` is the longest silence before a report of the hour. Histories are cut by ``span``
+    seconds, so that no task holds a whole station.
+    """
+    bikes = F.min_by("bikes_available", F.when(F.col("bikes_available") >= 0, F.struct("source_file", "line_no"))).alias("bikes")
+    polls = reports.where(F.col("last_reported") > 0).groupBy("station_id", "last_reported").agg(bikes).where("bikes is not null")
+    before = {"bikes_before": lambda w: F.lag("bikes").over(w), "reported_before": lambda w: F.lag("last_reported").over(w)}
+    rows = over_history(polls, before, back=1, ahead=0, time="last_reported", cut=F.floor(F.col("last_reported") / span))
+    change = F.coalesce(F.col("bikes") - F.col("bikes_before"), F.lit(0.0))
+    return rows.groupBy("station_id", local_hour_from_epoch("last_reported").alias("time_hour")).agg(
+        F.sum(F.greatest(-change, F.lit(0.0))).alias("bikes_taken"), F.sum(F.greatest(change, F.lit(0.0))).alias("bikes_returned"),
+        F.count(F.lit(1)).alias("n_reports"), F.max(F.col("last_reported") - F.col("reported_before")).alias("longest_gap_s"))
+
+
 def outages(panel: DataFrame) -> DataFrame:
     """Gaps between a station's successive hours: station_id, last_hour, next_hour, missing_hours.
 

@@ -100,6 +100,20 @@ def status_rows(snapshots: DataFrame) -> DataFrame:
     return status_rows_and_quarantine(snapshots)[0]
 
 
+def status_polls(snapshots: DataFrame) -> DataFrame:
+    """Each station's reports over all valid status snapshots, one per report time.
+
+    Snapshots repeat a report until the next one. The first by snapshot time, file name and place in the file counts.
+    """
+    cat = _with_station_array(catalog(snapshots).where(F.col("kind") == "station_status"), STATUS_ENTRY)
+    listed = (cat.where(F.col("reason").isNull()).select("snapshot_ts", "file_name", F.posexplode("stations").alias("pos", "s"))
+                 .where(F.col("s.station_id").isNotNull() & (F.col("s.last_reported") > 0)))
+    values = F.struct(F.col("s.num_bikes_available").alias("bikes_available"), F.col("s.num_docks_available").alias("docks_available"),
+                      F.col("s.num_bikes_available_types.mechanical").alias("mechanical"), F.col("s.num_bikes_available_types.ebike").alias("ebike"))
+    return (listed.groupBy(F.col("s.station_id").alias("station_id"), F.col("s.last_reported").alias("last_reported"))
+            .agg(F.min_by(values, F.struct("snapshot_ts", "file_name", "pos")).alias("v")).select("station_id", "last_reported", "v.*"))
+
+
 def station_directory(snapshots: DataFrame) -> DataFrame:
     """Latest directory entry per station from valid information snapshots.
 

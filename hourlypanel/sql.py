@@ -21,6 +21,8 @@ STATEMENTS = {
     "stream_latest_station_status": I.STREAM_LATEST_STATION_STATUS,
     "readings_to_hourly_weather": I.READINGS_TO_HOURLY_WEATHER,
     "empty_full_episodes": I.EMPTY_FULL_EPISODES,
+    "bike_flows_by_hour": I.BIKE_FLOWS_BY_HOUR,
+    "monthly_station_report": I.MONTHLY_STATION_REPORT,
     "station_directory_history": I.STATION_DIRECTORY_HISTORY,
     "calendar_source_summary": P.CALENDAR_SOURCE_SUMMARY,
     "weather_payloads_to_hourly": P.WEATHER_PAYLOADS_TO_HOURLY,

@@ -26,6 +26,8 @@ QUERIES = {
     "readings_to_hourly_weather": ingest.readings_to_hourly_weather,
     "empty_full_episodes": ingest.empty_full_episodes,
     "station_directory_history": ingest.station_directory_history,
+    "bike_flows_by_hour": ingest.bike_flows_by_hour,
+    "monthly_station_report": ingest.monthly_station_report,
     "calendar_source_summary": ingest.calendar_source_summary,
     "weather_payloads_to_hourly": ingest.weather_payloads_to_hourly,
     "holiday_dates_from_calendar": ingest.holiday_dates_from_calendar,
@@ -102,7 +104,7 @@ CASES += [("odd", name) for name in ["finalize_gold", "build_gold_parts", "rebui
                                      "weather_payloads_to_hourly", "feed_snapshot_catalog", "feed_status_rows",
                                      "feed_station_directory", "calendar_source_summary", "feed_status_quarantine",
                                      "stream_latest_station_status", "readings_to_hourly_weather", "empty_full_episodes",
-                                     "station_directory_history"]]
+                                     "station_directory_history", "bike_flows_by_hour", "monthly_station_report"]]
 CASES += [("sf0.1", name) for name in ["gold_plus_holidays", "holiday_listing", "stats_by_holiday_scope",
                                        "raw_status_to_hourly_silver", "box_stats_by_flag"]]
 

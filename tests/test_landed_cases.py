@@ -1,6 +1,7 @@
 """Worked examples of landed inputs that are easy to get wrong. All rows are made up for the tests."""
 
 import datetime as dt
+import json
 import tempfile
 
 from pyspark.sql import functions as F
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 import oracle
 from hourlypanel.jobs import inputs, panel, pipeline
 from hourlypanel.operators import stats
+from hourlypanel.operators.rollup import means_of_polls
 from hourlypanel.operators.windows import outages, zero_episodes
 from hourlypanel.plans import gold as layers
 from hourlypanel.plans import incremental
@@ -105,3 +107,28 @@ def test_episodes_go_on_over_days_and_exports(spark):
     seconds = [F.unix_timestamp(c).alias(c) for c in ("first_report", "last_report", "ended_at")]
     got = zero_episodes(df, {"empty": "bikes"}).select("station_id", *seconds, "n_reports").orderBy("first_report").collect()
     assert [tuple(r) for r in got] == [(1, 10, day + 5, day + 9, 3), (1, 3 * day, 5 * day, None, 2)]
+
+
+def test_live_hours_count_each_report_once(spark):
+    # Made-up snapshots: a repeated report, one without a time, and one that only the mirror has.
+    def snapshot(name, *stations):
+        return f"file:/feed/station_status_{name}.json", json.dumps({"data": {"stations": [
+            {"station_id": s, "last_reported": at, "num_bikes_available": bikes, "num_docks_available": None} for s, at, bikes in stations]}})
+
+    hour = 1_764_547_200  # 2025-12-01 00:00 UTC
+    rows = [snapshot("primary_20251201T000500Z", (1, hour + 60, 4), (2, hour, 9)), snapshot("primary_20251201T001000Z", (1, hour + 60, 5), (1, None, 7)),
+            snapshot("mirror_20251201T003000Z", (1, hour + 1200, 8), (1, hour + 1200, 2)), ("file:/feed/station_status_primary_20251201T004000Z.json", "{")]
+    df = spark.createDataFrame(rows, "file_name string, payload string")
+    got = {r.station_id: r for r in means_of_polls(feed.status_polls(df)).collect()}
+    assert (got[1].bikes_available_mean, got[1].obs_count, got[1].docks_available_mean) == (6.0, 2, None)
+    assert str(got[1].time_hour) == "2025-12-01 01:00:00" and got[2].bikes_available_mean == 9
+
+
+def test_slices_hold_equal_shares_despite_outliers(spark):
+    values = spark.range(5000).selectExpr("1 AS g", "CASE WHEN id = 7 THEN 1e300 ELSE id / 7 END AS x", "1L AS c")
+    got = stats.running_counts(values, ["g"], "x").orderBy("x").collect()
+    assert [r.below for r in got] == list(range(5000)) and {r.total for r in got} == {5000}
+    shares = [k / stats.SLICES for k in range(1, stats.SLICES)]
+    borders = values.agg(F.percentile_approx("x", shares, 20 * stats.SLICES)).first()[0]
+    sizes = [sum(a < r.x <= b for r in got) for a, b in zip([float("-inf"), *borders], [*borders, float("inf")])]
+    assert max(sizes) < 3 * 5000 / stats.SLICES
