@@ -5,8 +5,9 @@ of each class goes on. Its set is hashed once; the smallest hash of each of 256
 and an empty bin borrows from the first filled one in an order of its own. Signatures are cut into
 bands, and texts with an equal band share a bucket. Each bucket links its members only to its hub, the
 member met most often, so candidate edges grow with the texts and not with the square of a group.
-The members of one hub are then compared on their full sets, in blocks of bounded size, and only a
-spanning set of the links found leaves a task. Pairs are never rows.
+The members of one hub are then compared on their full sets, and only a spanning set of the links found
+leaves a task. Pairs are never rows. A large group is first compared with its hub alone, each text once. Texts
+linked to the hub need no links among themselves, so only the rest meets the others, in blocks of bounded size.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourlypanel.llm.components import connected_components
@@ -142,6 +143,61 @@ def _link_block(threshold: float):
     return run
 
 
+def _link_hub(threshold: float):
+    """Links between a star's hub, which every block holds, and the texts of one block."""
+    def run(table: pa.Table) -> pa.Table:
+        ids, raw, hub = table.column("id").to_numpy(), table.column("shingles"), table.column("hub")[0].as_py()
+        own = np.frombuffer(raw[int(np.flatnonzero(ids == hub)[0])].as_py(), np.uint64)
+        sets = [np.frombuffer(s.as_py(), np.uint64) for s in raw]
+        sizes = np.array([len(s) for s in sets])
+        found = np.isin(np.concatenate(sets), own)
+        shared = np.add.reduceat(found, np.cumsum(sizes) - sizes, dtype=np.int64)
+        near = np.unique(ids[shared >= threshold * (sizes + len(own) - shared) - 1e-9])
+        return pa.table({"a": np.full(len(near), hub), "b": near})
+    return run
+
+
+def _link_stars(source: DataFrame, stars: DataFrame, width: int, threshold: float) -> DataFrame:
+    """Links (a, b) that connect the members of each star (hub, id, n_shingles) wherever their sets do."""
+    cell = "struct<hub:long,i:int,j:int>"
+
+    def compare(cells: DataFrame, link) -> DataFrame:
+        """``link`` applied to the texts of each cell; ``cells`` has id and cell."""
+        wanted = cells.groupBy("id").agg(F.collect_set("cell").alias("cells"))
+        # Texts that share a bucket grow with the corpus, so small inputs don't get a broadcast plan of their own.
+        sets = source.join(wanted.hint("merge"), "id").mapInArrow(_sets(width), f"id long, cells array<{cell}>, shingles binary")
+        return sets.select("id", "shingles", F.explode("cells").alias("cell")).select(
+            "id", "shingles", "cell.*").groupBy("hub", "i", "j").applyInArrow(link, "a long, b long")
+
+    def place(i: Column, j: Column) -> Column:
+        return F.struct("hub", i.cast("int").alias("i"), j.cast("int").alias("j")).alias("cell")
+
+    def count_blocks(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.groupBy(*by).agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
+
+    def each(n: Column) -> Column:
+        return F.sequence(F.lit(0), n - 1)
+
+    sized = stars.join(count_blocks(stars, ["hub"]), "hub")
+    small, large = sized.where("blocks = 1"), sized.where("blocks > 1")
+    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
+    to_hub = large.select("id", place(block, F.lit(0))).union(
+        large.select("hub", "blocks").distinct().select("*", F.explode(each(F.col("blocks"))).alias("b")).select(F.col("hub").alias("id"), place(F.col("b"), F.lit(0))))
+    linked = stage(compare(to_hub, _link_hub(threshold)), "near-dups-hub-links")
+
+    members = large.drop("blocks").join(linked.select(F.col("a").alias("hub"), F.col("b").alias("id"), F.lit(True).alias("near")).distinct(),
+                                        ["hub", "id"], "left").withColumn("near", F.coalesce("near", F.lit(False)))
+    far = count_blocks(members.where("not near"), ["hub"]).withColumnRenamed("blocks", "far")
+    near = count_blocks(members.where("near"), ["hub"]).withColumnRenamed("blocks", "near_blocks")
+    rest = members.join(far, "hub").join(near, "hub", "left").withColumn("near_blocks", F.coalesce("near_blocks", F.lit(0)))
+    own_far, own_near = (F.pmod(F.xxhash64("id"), F.greatest(F.col(c), F.lit(1))).cast("int") for c in ("far", "near_blocks"))
+    # Near blocks have numbers from ``far`` on; each meets every far block, and far blocks meet each other.
+    of_near = F.transform(each(F.col("far")), lambda other: place(other, F.col("far") + own_near))
+    of_far = F.transform(each(F.col("far") + F.col("near_blocks")), lambda other: place(F.least(own_far, other), F.greatest(own_far, other)))
+    among = rest.select("id", F.explode(F.when(F.col("near"), of_near).otherwise(of_far)).alias("cell"))
+    return compare(among.union(small.select("id", place(F.lit(0), F.lit(0)))), _link_block(threshold)).union(linked)
+
+
 def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          width: int = 5, threshold: float = 0.8) -> DataFrame:
     """Group texts whose sets of word runs have at least this Jaccard similarity, directly or by a chain.
@@ -164,17 +220,7 @@ def find_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     hubs = entries.join(met, "id").groupBy("key").agg(
         F.max(F.struct("met", (-F.col("id")).alias("low"))).alias("top")).select("key", (-F.col("top.low")).alias("hub"))
     stars = stage(entries.join(hubs, "key").select("hub", "id", "n_shingles").distinct(), "near-dups-stars")
-    blocks = stars.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
-    cells = F.transform(F.sequence(F.lit(0), F.col("blocks") - 1), lambda other: F.struct(
-        F.col("hub"), F.least(F.col("block"), other).alias("i"), F.greatest(F.col("block"), other).alias("j")))
-    wanted = stars.join(blocks, "hub").withColumn("block", block).select("id", F.explode(cells).alias("cell")).groupBy(
-        "id").agg(F.collect_list("cell").alias("cells"))
-    # Texts that share a bucket grow with the corpus, so small inputs don't get a broadcast plan of their own.
-    sets = source.join(wanted.hint("merge"), "id").mapInArrow(
-        _sets(width), "id long, cells array<struct<hub:long,i:int,j:int>>, shingles binary")
-    links = sets.select("id", "shingles", F.explode("cells").alias("cell")).select(
-        "id", "shingles", "cell.*").groupBy("hub", "i", "j").applyInArrow(_link_block(threshold), "a long, b long")
+    links = _link_stars(source, stars, width, threshold)
     groups = connected_components(links)
     shared_sets = classes.join(groups.withColumnRenamed("node", "rep"), "rep", "left").where("n > 1 or component is not null")
     member = join_groups(sign.select("id", "n_shingles", "set_id"), shared_sets, "set_id", "id")

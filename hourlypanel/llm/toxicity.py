@@ -21,8 +21,8 @@ from pyspark.sql import functions as F
 
 from hourlypanel.llm.shared import hash_windows, hash_words, labelled_sample, map_texts, mix, stage, text_slices
 
-#: Labelled texts that the lexicon is learned from, and entries that it can hold, at most.
-SAMPLE, ENTRIES = 12_000, 2_000
+#: Labelled texts that the lexicon is learned from, at most. They bound its entries and phrases too.
+SAMPLE = 12_000
 #: Least weight of an entry: the logarithm of how much commoner it is in toxic texts.
 LEAST_WEIGHT = 2.0
 #: Letters of word beginnings that can become entries; whole words can too.
@@ -61,6 +61,18 @@ class Lexicon(NamedTuple):
     offset: float = -4.0
 
 
+def _word_before(text: str, at: int) -> str:
+    while at > 0 and text[at - 1] == " ":
+        at -= 1
+    return text[text.rfind(" ", 0, at) + 1:at]
+
+
+def _word_after(text: str, at: int) -> str:
+    while at < len(text) and text[at] == " ":
+        at += 1
+    return text[at:text.find(" ", at)] if at < len(text) else ""
+
+
 class Matcher:
     """Scores folded texts with one lexicon."""
 
@@ -80,10 +92,8 @@ class Matcher:
                 continue
             start = end - size + 2
             stop = text.index(" ", start)
-            before = text[max(0, start - 60):start].split()
-            after = text[stop:stop + 60].split()
             word = text[start:stop]
-            yield weight, (f"{before[-1] if before else ''} {word}", f"{word} {after[0] if after else ''}")
+            yield weight, (f"{_word_before(text, start)} {word}", f"{word} {_word_after(text, stop)}")
 
     def density(self, text: str) -> float:
         """Weight of the matches that no exception cancels, over a slowly growing measure of length."""
@@ -96,7 +106,10 @@ class Matcher:
 
 
 def _distinct_texts(labelled: DataFrame) -> DataFrame:
-    """Folded labelled texts (text, toxic), one of each group of near copies, so that no text's words count often."""
+    """Folded labelled texts (text, toxic), one of each group of near copies, so that no text's words count often.
+
+    Of texts with an equal mark the one with the smallest hash stays, whatever the order in which they are read.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch, texts in text_slices(batches):
             words = hash_words(texts, fold=True)
@@ -110,7 +123,9 @@ def _distinct_texts(labelled: DataFrame) -> DataFrame:
 
     found = labelled.select("text", "toxic").mapInArrow(run, "text string, toxic int, m0 long, m1 long, m2 long, m3 long")
     for k in range(4):
-        found = found.dropDuplicates([f"m{k}"])
+        found = found.groupBy(f"m{k}").agg(F.min(F.struct(F.xxhash64("text", "toxic"), "text", "toxic", *[
+            F.col(f"m{j}").alias(f"n{j}") for j in range(k + 1, 4)])).alias("r")).select(
+            "r.text", "r.toxic", *[F.col(f"r.n{j}").alias(f"m{j}") for j in range(k + 1, 4)])
     return found.select("text", "toxic")
 
 
@@ -143,7 +158,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     rows = counted.withColumn("weight", F.log((F.col("toxic") / n_toxic) / ((F.col("clean") + 0.5) / n_clean))).withColumn(
         "evidence", F.col("toxic") * F.log(F.col("toxic") / n / share) + clean_part).where(
         (F.col("weight") > LEAST_WEIGHT) & (F.col("evidence") > math.log(20 * max(1, counted.count())))).orderBy(
-        F.desc("evidence"), F.length("entry"), "entry").limit(ENTRIES).collect()
+        F.desc("evidence"), F.length("entry"), "entry").collect()
     weights: dict[str, float] = {}
     within: set[str] = set()  # all beginnings of chosen entries
     for r in rows:
@@ -165,7 +180,7 @@ def _calibrate(texts: DataFrame, lexicon: Lexicon) -> Lexicon:
                                               pa.array([f[1] for f in found], pa.int32())], ["phrase", "toxic"])
 
     harmless = texts.mapInArrow(phrases, "phrase string, toxic int").groupBy("phrase").agg(
-        F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where("toxic = 0 and n >= 3").orderBy(F.desc("n"), "phrase").limit(ENTRIES)
+        F.sum("toxic").alias("toxic"), F.count("*").alias("n")).where("toxic = 0 and n >= 3")
     lexicon = lexicon._replace(exceptions=frozenset(r.phrase for r in harmless.collect()))
 
     def densities(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
