@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from hourlypanel.jobs import inputs, store
 from hourlypanel.models import forecast as fc
-from hourlypanel.models import splits
+from hourlypanel.models import folds, splits
 from hourlypanel.schemas import KEYS, MODEL_FEATURES, ONE_HOT_COLUMNS, SCORED_COLUMNS, TARGET
 from hourlypanel.session import checkpoint_root
 
@@ -153,20 +153,24 @@ def ridge_model_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ridge_yearly_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ridge and previous-hour errors of each year, the model trained on all years before it."""
-    checkpoint_root(spark)
-    rows = _features(spark, data_dir).withColumn("test_year", F.year("time_hour")).checkpoint()
-    sizes = {r["test_year"]: r["count"] for r in rows.groupBy("test_year").count().collect()}  # one row per year
-    years = sorted(sizes)[1:]
-    found = spark.createDataFrame([], "test_year INT, n_train BIGINT, n_test BIGINT, mae DOUBLE, rmse DOUBLE, naive_mae DOUBLE")
-    medians = fc.medians_before(rows, "test_year", years, MODEL_FEATURES) if years else {}
-    for year in years:
-        model, _ = _fit_ridge(rows.where(F.col("test_year") < year), medians[year])
-        scored = fc.predict(model, rows.where(F.col("test_year") == year), MODEL_FEATURES, medians[year])
-        error = F.col(TARGET) - F.col(fc.PREDICTION)
-        found = found.union(scored.groupBy("test_year").agg(
-            F.lit(sum(n for y, n in sizes.items() if y < year)).cast("bigint"), F.count(F.lit(1)),
-            F.avg(F.abs(error)), F.sqrt(F.avg(error * error)), F.avg(F.abs(F.col(TARGET) - F.col("lag_1h_bikes")))))
-    return found
+    rows = _features(spark, data_dir).withColumn("test_year", F.year("time_hour"))
+    years = sorted(r[0] for r in rows.select("test_year").distinct().collect())
+    return folds.ridge_by_fold(rows, "test_year", {y: years[:k] for k, y in enumerate(years) if k}, MODEL_FEATURES).select(
+        "test_year", "n_train", "n_test", "mae", "rmse", "naive_mae")
+
+
+def ridge_unseen_stations(spark: SparkSession, data_dir: str, n_folds: int = 5) -> DataFrame:
+    """Ridge and previous-hour errors of each fifth of the stations, the model trained on the other stations.
+
+    This is how the forecast does on a newly opened station. Its id says nothing then, so it is no feature.
+    """
+    rows = _features(spark, data_dir).withColumn("fold", F.pmod("station_id", F.lit(n_folds)).cast("int"))
+    stations = {r.fold: r.n for r in rows.groupBy("fold").agg(F.count_distinct("station_id").alias("n")).collect()}
+    features = fc.numeric_features(rows, exclude=(TARGET, "station_id", "fold"))
+    others = {f: [g for g in stations if g != f] for f in stations} if len(stations) > 1 else {}
+    found = folds.ridge_by_fold(rows, "fold", others, features)
+    sizes = spark.createDataFrame(list(stations.items()), "fold int, n_stations long")
+    return found.join(F.broadcast(sizes), "fold").select("fold", "n_stations", "n_train", "n_test", "mae", "rmse", "naive_mae")
 
 
 # ---------------------------------------------------------------- trees

@@ -46,16 +46,16 @@ def test_ridge_is_saved_and_predicts_the_same(spark, small):
     assert {(r["station_id"], r["time_hour"]): r["y_pred"] for r in again.collect()} == pytest.approx(first)
 
 
-def _ridge_by_hand(train, test):
+def _ridge_by_hand(train, test, features=MODEL_FEATURES):
     """Medians, scaling, weights, constant and forecasts of a ridge regression with penalty 1, by linear algebra."""
-    x, y = train[MODEL_FEATURES].astype(float), train["y_bikes_tplus1"].to_numpy()
+    x, y = train[features].astype(float), train["y_bikes_tplus1"].to_numpy()
     fill = x.median()
     x = x.fillna(fill).fillna(0.0)
     std = x.std(ddof=0).where(x.max() > x.min(), 0.0)
     scale = std.where(std > 0, np.inf)
     z = ((x - x.mean()) / scale).to_numpy()
     weights = np.linalg.solve(z.T @ z + np.eye(z.shape[1]), z.T @ (y - y.mean()))
-    later = (test[MODEL_FEATURES].astype(float).fillna(fill).fillna(0.0) - x.mean()) / scale
+    later = (test[features].astype(float).fillna(fill).fillna(0.0) - x.mean()) / scale
     return fill, x.mean(), std, weights, y.mean(), later.to_numpy() @ weights + y.mean()
 
 
@@ -82,6 +82,19 @@ def test_yearly_backtest_equals_linear_algebra(spark, small):
         assert (r.mae, r.rmse, r.naive_mae) == pytest.approx((error.abs().mean(), (error ** 2).mean() ** 0.5, naive), rel=1e-6)
 
 
+def test_errors_of_unseen_stations_equal_linear_algebra(spark, small):
+    rows = inputs.features(spark, small).toPandas()
+    fold, features = rows.station_id % 5, [f for f in MODEL_FEATURES if f != "station_id"]
+    got = {r.fold: r for r in modeling.ridge_unseen_stations(spark, small).collect()}
+    assert set(got) == set(fold.unique()) and len(features) == 29
+    for k, r in got.items():
+        train, test = rows[fold != k], rows[fold == k]
+        error = test["y_bikes_tplus1"] - _ridge_by_hand(train, test, features)[-1]
+        naive = (test["y_bikes_tplus1"] - test["lag_1h_bikes"]).abs().mean()
+        assert (r.n_stations, r.n_train, r.n_test) == (test.station_id.nunique(), len(train), len(test))
+        assert (r.mae, r.rmse, r.naive_mae) == pytest.approx((error.abs().mean(), (error ** 2).mean() ** 0.5, naive), rel=1e-6)
+
+
 def test_models_belong_to_the_tables_they_were_trained_on(spark, tmp_path):
     (tmp_path / "a.parquet").write_bytes(b"1")
     before = modeling.model_path(spark, str(tmp_path), "ridge", {})
